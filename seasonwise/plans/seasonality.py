@@ -216,3 +216,13 @@ def short_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-product series too short for the 17-row moving average."""
     rows = series.series_rows(_sales(spark, data_dir), cap=None)
     return series.short_series(rows, min_rows=17)
+
+
+GROUP_SERIES_SQL = """
+SELECT regionid, product,
+       list(struct_pack(yearweek := yearweek, volume := CAST(qty AS DOUBLE))
+            ORDER BY CAST(yearweek AS INTEGER), CAST(qty AS DOUBLE) NULLS FIRST) AS series
+FROM sellout_weekly
+WHERE product IS NOT NULL AND regionid IS NOT NULL AND regexp_full_match(yearweek, '[0-9]{6}')
+GROUP BY regionid, product
+"""
