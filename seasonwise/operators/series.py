@@ -28,7 +28,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonwise.functions import cap_at, is_six_digits, period_number, week_number, week_text
+from seasonwise.functions import cap_at, is_six_digits
 
 DEFAULT_KEYS: tuple[str, ...] = ("regionid", "product")
 
@@ -72,17 +72,18 @@ def series_rows(
     """
     keep = is_six_digits(period)
     if max_week is not None:
-        keep = keep & (week_number(period) <= F.lit(max_week))
+        keep = keep & (F.substring(period, 5, 2).try_cast("int") <= F.lit(max_week))
     for k in keys:
         keep = keep & F.col(k).isNotNull()
     volume = F.col(value).cast("double")
     if cap is not None:
         volume = cap_at(volume, cap)
+    # The filter guarantees six digits, so the projection needs no further checks.
     return sales.where(keep).select(
         *keys,
         F.col(period),
-        week_text(period).alias("week"),
-        period_number(period).alias(_ORDER_COL),
+        F.substring(period, 5, 2).alias("week"),
+        F.col(period).try_cast("int").alias(_ORDER_COL),
         volume.alias("volume"),
     )
 
@@ -165,33 +166,67 @@ def _hot_windows(
     )
 
 
+class HotKeys:
+    """Keys of series too long for one window task, found by one counting pass.
+
+    ``table`` is None when there are none, which is the common case: then
+    every series takes the single-shuffle path.
+    """
+
+    def __init__(self, table: DataFrame | None, count: int):
+        self.table = table
+        self.count = count
+
+    @property
+    def broadcastable(self) -> bool:
+        return self.count <= BROADCAST_KEY_ROWS
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, threshold: int = HOT_SERIES_ROWS) -> HotKeys:
+    """Keys with more than ``threshold`` rows among rows whose keys are all non-null.
+
+    Run on the raw table, this reads only the key columns and counts an upper
+    bound of each series' length: a key at or below the threshold there is
+    certainly not hot, and a key above it is smoothed exactly by the hot path
+    whatever its true length.  The count aggregates map-side; the number of
+    hot keys is at most (rows / threshold), and it is checked before the key
+    table is broadcast.
+    """
+    keep = F.lit(True)
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    hot = df.where(keep).groupBy(*keys).count().where(F.col("count") > F.lit(threshold)).select(*keys)
+    n = hot.count()
+    if n == 0:
+        return HotKeys(None, 0)
+    return HotKeys(F.broadcast(hot) if n <= BROADCAST_KEY_ROWS else hot, n)
+
+
 def with_series_windows(
     rows: DataFrame,
     frames: Mapping[str, tuple[int, int]],
     keys: Sequence[str] = DEFAULT_KEYS,
     hot_series_rows: int = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``pos`` (0-based), ``n`` (series length) and one moving mean per frame.
 
     ``frames`` maps an output name to a ``(start, end)`` ROWS frame relative to
     the current row, e.g. ``{"ma": (-8, 8)}``.  Each mean skips null volumes
     and is null when the frame holds none.  ``rows`` comes from
-    :func:`series_rows`; its key columns must be non-null.
+    :func:`series_rows`; its key columns must be non-null.  ``hot_keys``
+    (from :func:`find_hot_keys`, ideally over the raw table) is computed from
+    ``rows`` when not given.
     """
     if not keys:
         raise ValueError("a series needs at least one key column")
-    hot_keys = (
-        rows.groupBy(*keys).count().where(F.col("count") > F.lit(hot_series_rows)).select(*keys)
-    )
-    n_hot = hot_keys.count()
-    if n_hot == 0:
+    hot = hot_keys if hot_keys is not None else find_hot_keys(rows, keys, hot_series_rows)
+    if hot.table is None:
         return _cold_windows(rows, keys, frames)
-    small = n_hot <= BROADCAST_KEY_ROWS
-    lookup = F.broadcast(hot_keys) if small else hot_keys
-    cold = _cold_windows(rows.join(lookup, list(keys), "left_anti"), keys, frames)
-    hot = _hot_windows(rows.join(lookup, list(keys), "left_semi"), keys, frames, block_rows, small)
-    return cold.unionByName(hot)
+    cold = _cold_windows(rows.join(hot.table, list(keys), "left_anti"), keys, frames)
+    hot_rows = rows.join(hot.table, list(keys), "left_semi")
+    return cold.unionByName(_hot_windows(hot_rows, keys, frames, block_rows, hot.broadcastable))
 
 
 def _half(order: int) -> int:
@@ -225,9 +260,10 @@ def series_position(
     keys: Sequence[str] = DEFAULT_KEYS,
     hot_series_rows: int = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Number each series' rows from 0 in series order, with no gaps."""
-    out = with_series_windows(rows, {}, keys, hot_series_rows, block_rows)
+    out = with_series_windows(rows, {}, keys, hot_series_rows, block_rows, hot_keys)
     return out.drop("n", _ORDER_COL)
 
 
@@ -238,6 +274,7 @@ def moving_average_full(
     on_short: str = "drop",
     hot_series_rows: int = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Centred moving average at the positions that have a full window.
 
@@ -255,7 +292,7 @@ def moving_average_full(
     else:
         frames = {"_ma_lo": (-h, h - 1), "_ma_hi": (-h + 1, h)}
         min_rows = order + 1
-    out = _short_series(with_series_windows(rows, frames, keys, hot_series_rows, block_rows), min_rows, on_short)
+    out = _short_series(with_series_windows(rows, frames, keys, hot_series_rows, block_rows, hot_keys), min_rows, on_short)
     out = out.where((F.col("pos") >= h) & (F.col("pos") <= F.col("n") - 1 - h))
     ma = F.col("ma") if order % 2 else _even_mean("_ma_lo", "_ma_hi")
     return out.select(*keys, "pos", ma.alias("ma"))
@@ -268,6 +305,7 @@ def moving_average_padded(
     on_short: str = "drop",
     hot_series_rows: int = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Centred moving average at every position, shortened at both ends.
 
@@ -288,7 +326,7 @@ def moving_average_padded(
         min_rows = order + 1
         middle = (F.col("pos") >= h) & (F.col("pos") <= F.col("n") - 1 - h)
         ma = F.when(middle, _even_mean("_ma_lo", "_ma_hi")).otherwise(F.col("_ma_edge"))
-    out = _short_series(with_series_windows(rows, frames, keys, hot_series_rows, block_rows), min_rows, on_short)
+    out = _short_series(with_series_windows(rows, frames, keys, hot_series_rows, block_rows, hot_keys), min_rows, on_short)
     return out.select(*rows.columns, "pos", ma.alias("ma")).drop(_ORDER_COL)
 
 

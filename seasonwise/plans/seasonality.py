@@ -186,23 +186,27 @@ def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-product's clean weekly rows numbered from 0 in week order."""
-    rows = series.series_rows(_sales(spark, data_dir))
-    return series.series_position(rows).select("regionid", "product", "yearweek", "volume", "pos")
+    sales = _sales(spark, data_dir)
+    positions = series.series_position(series.series_rows(sales), hot_keys=series.find_hot_keys(sales))
+    return positions.select("regionid", "product", "yearweek", "volume", "pos")
 
 
 def moving_average_odd(spark: SparkSession, data_dir: str) -> DataFrame:
     """17-row centred moving average at positions with a full window."""
-    return series.moving_average_full(series.series_rows(_sales(spark, data_dir)), order=17)
+    sales = _sales(spark, data_dir)
+    return series.moving_average_full(series.series_rows(sales), 17, hot_keys=series.find_hot_keys(sales))
 
 
 def moving_average_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred 2 x 52 moving average at positions with a full window."""
-    return series.moving_average_full(series.series_rows(_sales(spark, data_dir)), order=52)
+    sales = _sales(spark, data_dir)
+    return series.moving_average_full(series.series_rows(sales), 52, hot_keys=series.find_hot_keys(sales))
 
 
 def moving_average_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """17-row centred moving average at every position, shortened at the ends."""
-    smoothed = series.moving_average_padded(series.series_rows(_sales(spark, data_dir)), order=17)
+    sales = _sales(spark, data_dir)
+    smoothed = series.moving_average_padded(series.series_rows(sales), 17, hot_keys=series.find_hot_keys(sales))
     return smoothed.select("regionid", "product", "yearweek", "pos", "volume", "ma")
 
 
