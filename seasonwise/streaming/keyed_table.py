@@ -72,11 +72,12 @@ def merge_batch(
     # (bucket, keys), so one shuffle both merges and lays out one file per bucket.
     log = spark.read.parquet(f"{base}/log").where(F.col("bucket").isin(touched)).drop("batch_id")
     current = latest_per_key(log.repartition("bucket"), ["bucket", *keys], order)
-    _overwrite_partitions(current.select(*batch.columns, "bucket"), f"{base}/current", ["bucket"])
+    ordered = [*keys, *[c for c in batch.columns if c not in keys]]
+    _overwrite_partitions(current.select(*ordered, "bucket"), f"{base}/current", ["bucket"])
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: one row per key, without the bucket column."""
+    """The current table: one row per key (key columns first), without the bucket column."""
     return spark.read.parquet(f"{table_dir.rstrip('/')}/current").drop("bucket")
 
 
