@@ -49,13 +49,30 @@ def split_valid(validated: DataFrame, reason: str = "reason") -> tuple[DataFrame
     return valid, rejected
 
 
-def write_validated(
-    df: DataFrame, clean_path: str, quarantine_path: str, mode: str = "overwrite", reason: str = "reason"
-) -> None:
-    """Validate ``df`` and write valid rows to ``clean_path``, the rest with their reason to ``quarantine_path``."""
-    valid, rejected = split_valid(validate_rows(df, reason), reason)
-    valid.write.mode(mode).parquet(clean_path)
-    rejected.write.mode(mode).parquet(quarantine_path)
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+
+def with_status(validated: DataFrame, reason: str = "reason") -> DataFrame:
+    """Add ``status``: ``clean`` for rows without a reason, ``quarantine`` for the rest."""
+    status = F.when(F.col(reason).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    return validated.withColumn("status", status)
+
+
+def write_validated(df: DataFrame, path: str, mode: str = "overwrite", reason: str = "reason") -> None:
+    """Validate ``df`` and write it once, partitioned into ``status=clean`` and ``status=quarantine``.
+
+    One scan and one write serve both tables: clean rows land under
+    ``path/status=clean`` (without the reason), rejected rows under
+    ``path/status=quarantine`` with their reason.
+    """
+    with_status(validate_rows(df, reason), reason).write.mode(mode).partitionBy("status").parquet(path)
+
+
+def read_validated(spark, path: str, status: str, reason: str = "reason") -> DataFrame:
+    """The clean or the quarantined rows written by :func:`write_validated`."""
+    rows = spark.read.parquet(f"{path.rstrip('/')}/status={status}")
+    return rows.drop(reason) if status == CLEAN else rows
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -57,11 +57,10 @@ def _table_name(prefix: str) -> str:
 
 def sellout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate weekly rows into a clean and a quarantine table; return both with their reason."""
-    base = work_dir(spark, "sellout_validation")
-    clean, quarantine = f"{base}/clean", f"{base}/quarantine"
-    quality.write_validated(read_table(spark, data_dir, "sellout_weekly"), clean, quarantine)
-    valid = spark.read.parquet(clean).withColumn("reason", F.lit(None).cast("string"))
-    return valid.unionByName(spark.read.parquet(quarantine))
+    path = work_dir(spark, "sellout_validation")
+    quality.write_validated(read_table(spark, data_dir, "sellout_weekly"), path)
+    valid = quality.read_validated(spark, path, quality.CLEAN).withColumn("reason", F.lit(None).cast("string"))
+    return valid.unionByName(quality.read_validated(spark, path, quality.QUARANTINE))
 
 
 def sellout_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

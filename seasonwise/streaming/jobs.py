@@ -37,51 +37,46 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 # ---------------------------------------------------------------------------
 # Ingest: validate each row, land valid rows and quarantine the rest.
 # ---------------------------------------------------------------------------
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, clean_dir: str, quarantine_dir: str) -> None:
-    """Validate one batch and write its clean and quarantined rows under its batch id."""
-    validated = quality.validate_rows(batch).persist()
-    try:
-        valid, rejected = quality.split_valid(validated)
-        _write_batch_partition(valid, clean_dir, batch_id)
-        _write_batch_partition(rejected, quarantine_dir, batch_id)
-    finally:
-        validated.unpersist()
+def ingest_batch(batch: DataFrame, batch_id: int, landing_dir: str) -> None:
+    """Validate one batch and write it once under its batch id, split by status.
+
+    Clean rows land in ``status=clean``, rejected rows with their reason in
+    ``status=quarantine``; replaying the batch id rewrites the same partitions.
+    """
+    validated = quality.with_status(quality.validate_rows(batch))
+    (
+        validated.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "batch_id")
+        .parquet(landing_dir)
+    )
 
 
 def ingest_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    clean_dir: str,
-    quarantine_dir: str,
+    landing_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start landing the load files in ``source_dir`` into a clean and a quarantine table."""
+    """Start landing the load files in ``source_dir`` into clean and quarantine partitions."""
     stream = _load_stream(spark, source_dir, schema, max_files_per_trigger)
-    return _start(stream, lambda df, i: ingest_batch(df, i, clean_dir, quarantine_dir), checkpoint, available_now)
+    return _start(stream, lambda df, i: ingest_batch(df, i, landing_dir), checkpoint, available_now)
 
 
-def read_landed(spark: SparkSession, clean_dir: str, quarantine_dir: str) -> DataFrame:
+def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every landed row with its reason (null for clean rows)."""
-    clean = spark.read.parquet(clean_dir).drop("batch_id").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_dir).drop("batch_id"))
+    clean = quality.read_validated(spark, landing_dir, quality.CLEAN).drop("batch_id")
+    clean = clean.withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(quality.read_validated(spark, landing_dir, quality.QUARANTINE).drop("batch_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -127,7 +122,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir:
         if not touched:
             return
         (
-            landed.write.mode("overwrite")
+            landed.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch_id")
             .parquet(landing_dir)
@@ -137,7 +133,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir:
     rows = spark.read.parquet(landing_dir).where(F.col("bucket").isin(touched))
     index = seasonality.seasonality_index(rows).withColumn("bucket", _series_bucket())
     (
-        index.write.mode("overwrite")
+        index.repartition("bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(index_dir)

@@ -50,6 +50,14 @@ def test_split_valid_keeps_every_row_once(spark):
     assert valid.count() + rejected.count() == loads(spark).count()
 
 
+def test_validated_write_splits_by_status(spark, tmp_dir):
+    quality.write_validated(loads(spark), tmp_dir)
+    clean = quality.read_validated(spark, tmp_dir, quality.CLEAN)
+    bad = quality.read_validated(spark, tmp_dir, quality.QUARANTINE)
+    assert "reason" not in clean.columns and clean.count() == 7
+    assert sorted(r["reason"] for r in bad.collect()) == ["bad_yearweek"] * 3 + ["null_product", "null_qty"]
+
+
 def test_distinct_rows(spark):
     assert quality.distinct_rows(loads(spark)).count() == loads(spark).count() - 1
 
@@ -86,12 +94,12 @@ def write_loads(spark, df, folder, files):
 def test_ingest_stream_survives_a_restart(spark, tmp_dir):
     src = f"{tmp_dir}/src"
     write_loads(spark, loads(spark), src, 3)
-    args = (spark, src, loads(spark).schema, f"{tmp_dir}/clean", f"{tmp_dir}/bad", f"{tmp_dir}/ckpt")
+    args = (spark, src, loads(spark).schema, f"{tmp_dir}/landed", f"{tmp_dir}/ckpt")
     first = jobs.ingest_stream(*args, max_files_per_trigger=1, available_now=False)
     first.processAllAvailable()
     first.stop()
     jobs.ingest_stream(*args, max_files_per_trigger=1).awaitTermination()
-    landed = jobs.read_landed(spark, f"{tmp_dir}/clean", f"{tmp_dir}/bad")
+    landed = jobs.read_landed(spark, f"{tmp_dir}/landed")
     expected = quality.validate_rows(loads(spark))
     assert landed.select(*expected.columns).exceptAll(expected).count() == 0
     assert expected.exceptAll(landed.select(*expected.columns)).count() == 0
