@@ -182,9 +182,15 @@ class HotKeys:
         return self.count <= BROADCAST_KEY_ROWS
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, threshold: int = HOT_SERIES_ROWS) -> HotKeys:
+def find_hot_keys(
+    df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, threshold: int | None = HOT_SERIES_ROWS
+) -> HotKeys:
     """Keys with more than ``threshold`` rows among rows whose keys are all non-null.
 
+    ``threshold=None`` declares every series bounded and skips the counting
+    pass (one extra read of the key columns), so all series take the
+    single-shuffle path.
+
     Run on the raw table, this reads only the key columns and counts an upper
     bound of each series' length: a key at or below the threshold there is
     certainly not hot, and a key above it is smoothed exactly by the hot path
@@ -192,6 +198,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, threshold:
     hot keys is at most (rows / threshold), and it is checked before the key
     table is broadcast.
     """
+    if threshold is None:
+        return HotKeys(None, 0)
     keep = F.lit(True)
     for k in keys:
         keep = keep & F.col(k).isNotNull()
@@ -206,7 +214,7 @@ def with_series_windows(
     rows: DataFrame,
     frames: Mapping[str, tuple[int, int]],
     keys: Sequence[str] = DEFAULT_KEYS,
-    hot_series_rows: int = HOT_SERIES_ROWS,
+    hot_series_rows: int | None = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
@@ -258,7 +266,7 @@ def _even_mean(a: str, b: str) -> Column:
 def series_position(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
-    hot_series_rows: int = HOT_SERIES_ROWS,
+    hot_series_rows: int | None = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
@@ -272,7 +280,7 @@ def moving_average_full(
     order: int = DEFAULT_ORDER,
     keys: Sequence[str] = DEFAULT_KEYS,
     on_short: str = "drop",
-    hot_series_rows: int = HOT_SERIES_ROWS,
+    hot_series_rows: int | None = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
@@ -303,7 +311,7 @@ def moving_average_padded(
     order: int = DEFAULT_ORDER,
     keys: Sequence[str] = DEFAULT_KEYS,
     on_short: str = "drop",
-    hot_series_rows: int = HOT_SERIES_ROWS,
+    hot_series_rows: int | None = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:

@@ -183,3 +183,9 @@ def test_series_needs_a_key(spark):
     rows = series.series_rows(weekly(spark, SQUARES))
     with pytest.raises(ValueError):
         series.with_series_windows(rows, {"ma": (-1, 1)}, keys=())
+
+
+def test_bounded_series_skip_the_hot_check(spark):
+    rows = series.series_rows(weekly(spark, SQUARES))
+    a = ma_by_pos(series.moving_average_padded(rows, 3, hot_series_rows=None))
+    assert a == approx([2.5, 14 / 3, 29 / 3, 50 / 3, 77 / 3, 30.5])
