@@ -117,7 +117,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir:
     landed = batch.select("regionid", "product", "yearweek", "qty").withColumn("bucket", _series_bucket())
     landed = landed.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
     try:
-        # At most INDEX_BUCKETS small values come back to the driver.
+        # At most INDEX_BUCKETS small values come back to the Spark driver.
         touched = sorted(r["bucket"] for r in landed.select("bucket").distinct().collect())
         if not touched:
             return

@@ -61,7 +61,7 @@ def merge_batch(
     winners = latest_per_key(batch, keys, order).withColumn("bucket", _bucket(bucket_by, buckets))
     winners = winners.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
     try:
-        # At most `buckets` small values come back to the driver.
+        # At most `buckets` small values come back to the Spark driver.
         touched = sorted(r["bucket"] for r in winners.select("bucket").distinct().collect())
         if not touched:
             return
