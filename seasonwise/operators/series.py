@@ -110,16 +110,20 @@ def _hot_windows(
     block_rows: int,
     broadcast_offsets: bool,
 ) -> DataFrame:
-    order = [F.col(k).asc() for k in keys] + _series_order()
     # Range partitioning samples the sort key, so one hot key spreads over many
-    # partitions; within a partition rows are in series order, and the ids of
+    # partitions.  The row id as last sort key lets it split even a run of
+    # identical rows (copies are interchangeable, so their order is free).
+    # Within a partition rows are in series order, and the ids of
     # monotonically_increasing_id follow that order.  The checkpoint pins those
     # ids (and cuts the lineage) before they are used twice below.
+    order = [F.col(k).asc() for k in keys] + _series_order() + [F.col("_row").asc()]
     tagged = (
-        rows.repartitionByRange(*order)
+        rows.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
+        .drop("_row")
         .checkpoint()
     )
     spans = tagged.groupBy(*keys, "_part").agg(

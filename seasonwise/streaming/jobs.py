@@ -122,8 +122,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir:
         if not touched:
             return
         (
-            landed.repartition("bucket")
-            .write.mode("overwrite")
+            landed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch_id")
             .parquet(landing_dir)
@@ -131,6 +130,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir:
     finally:
         landed.unpersist()
     rows = spark.read.parquet(landing_dir).where(F.col("bucket").isin(touched))
+    # Index rows are bounded per series (one per week of year), so gathering
+    # each bucket into one file is safe even when one series is hot.
     index = seasonality.seasonality_index(rows).withColumn("bucket", _series_bucket())
     (
         index.repartition("bucket")

@@ -65,13 +65,13 @@ def merge_batch(
         touched = sorted(r["bucket"] for r in winners.select("bucket").distinct().collect())
         if not touched:
             return
-        _overwrite_partitions(winners.repartition("bucket"), f"{base}/log", ["bucket", "batch_id"])
+        _overwrite_partitions(winners, f"{base}/log", ["bucket", "batch_id"])
     finally:
         winners.unpersist()
-    # Hash-partitioning on the bucket alone satisfies the grouping on
-    # (bucket, keys), so one shuffle both merges and lays out one file per bucket.
+    # Grouping on (bucket, keys) spreads even a bucket that holds most rows
+    # over many tasks; each task writes one file per bucket it holds.
     log = spark.read.parquet(f"{base}/log").where(F.col("bucket").isin(touched)).drop("batch_id")
-    current = latest_per_key(log.repartition("bucket"), ["bucket", *keys], order)
+    current = latest_per_key(log, ["bucket", *keys], order)
     ordered = [*keys, *[c for c in batch.columns if c not in keys]]
     _overwrite_partitions(current.select(*ordered, "bucket"), f"{base}/current", ["bucket"])
 

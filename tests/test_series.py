@@ -189,3 +189,14 @@ def test_bounded_series_skip_the_hot_check(spark):
     rows = series.series_rows(weekly(spark, SQUARES))
     a = ma_by_pos(series.moving_average_padded(rows, 3, hot_series_rows=None))
     assert a == approx([2.5, 14 / 3, 29 / 3, 50 / 3, 77 / 3, 30.5])
+
+
+def test_hot_path_handles_a_large_run_of_copies(spark):
+    data = [("A01", "P1", "201601", 5.0)] * 1500 + [("A01", "P1", f"2016{w % 52 + 1:02d}", float(w % 11)) for w in range(700)]
+    df = spark.createDataFrame(data, "regionid string, product string, yearweek string, qty double").repartition(4)
+    rows = series.series_rows(df)
+    plain = series.moving_average_padded(rows, 17, hot_series_rows=None).select("pos", F.round("ma", 9).alias("ma"))
+    split = series.moving_average_padded(rows, 17, hot_series_rows=100, block_rows=64)
+    split = split.select("pos", F.round("ma", 9).alias("ma"))
+    assert split.count() == 2200
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
