@@ -22,12 +22,31 @@ DEFAULT_PRODUCTS = ("PRODUCT1", "PRODUCT2")
 DEFAULT_CAP = 700000.0
 
 
-def filter_valid_weeks(df: DataFrame, max_week: int = 52, period: str = "yearweek") -> DataFrame:
+def guard_periods(df: DataFrame, period: str = "yearweek", on_invalid: str = "drop") -> DataFrame:
+    """Handle rows whose period is not six ASCII digits: ``'drop'`` them or ``'error'`` out.
+
+    With ``'error'`` the job fails on the first malformed period, as a strict
+    loader would; the check sits inside a filter so column pruning keeps it.
+    """
+    if on_invalid == "drop":
+        return df.where(is_six_digits(period))
+    if on_invalid == "error":
+        check = F.when(
+            ~is_six_digits(period), F.raise_error(F.concat(F.lit("malformed period: "), F.coalesce(F.col(period), F.lit("NULL"))))
+        ).otherwise(F.lit(True))
+        return df.where(check.cast("boolean"))
+    raise ValueError("on_invalid must be 'drop' or 'error'")
+
+
+def filter_valid_weeks(
+    df: DataFrame, max_week: int = 52, period: str = "yearweek", on_invalid: str = "drop"
+) -> DataFrame:
     """Keep rows whose period is six digits with a week of at most ``max_week``.
 
-    Week 00 passes (there is no lower bound); week 53 and impossible weeks do not.
+    Week 00 passes (there is no lower bound); week 53 and impossible weeks do
+    not.  Malformed periods are dropped, or fail the job with ``on_invalid='error'``.
     """
-    return df.where(is_six_digits(period) & (week_number(period) <= F.lit(max_week)))
+    return guard_periods(df, period, on_invalid).where(week_number(period) <= F.lit(max_week))
 
 
 def filter_since_year(

@@ -60,13 +60,15 @@ def reconcile_shares(
     value: str = "qty",
     digits: int = 2,
     total: int = 100,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Percentage share of each item in its group, rounded so every group sums exactly to ``total``.
 
     ``share = total * item_sum / group_sum`` (null when the group sum is 0).
     Shares are rounded in whole units of ``10^-digits``; the leftover that
-    makes a group's units add up goes to the group's first item in code-point
-    order, not to the largest remainder.  Rows with a null item or value are
+    makes a group's units add up goes to the group's first row by ``order``
+    (ascending; by default the item in code-point order), not to the largest
+    remainder.  Rows with a null item or value are
     not used.  Sums are exact for decimal input, so the shares do not depend
     on how rows are partitioned.
 
@@ -76,11 +78,11 @@ def reconcile_shares(
     scale = 10**digits
     sums = (
         df.where(F.col(item).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group, item)
+        .groupBy(group, item, *[c for c in (order or []) if c not in (group, item)])
         .agg(F.sum(value).alias("_sum"))
     )
     g = Window.partitionBy(group)
-    ordered = g.orderBy(F.col(item).asc())
+    ordered = g.orderBy(*[F.col(c).asc() for c in (order or [item])])
     group_sum = F.sum("_sum").over(g)
     share = F.when(group_sum == 0, F.lit(None).cast("double")).otherwise(
         F.lit(float(total)) * F.col("_sum").cast("double") / group_sum.cast("double")

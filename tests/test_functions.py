@@ -133,3 +133,19 @@ def test_preview_is_repeatable(spark):
     df = spark.range(100).select((F.col("id") % 7).alias("a"), F.col("id").alias("b"))
     first = [tuple(r) for r in columns.preview_rows(df.repartition(4), 5, ["a", "b"]).collect()]
     assert first == [(0, 0), (0, 7), (0, 14), (0, 21), (0, 28)]
+
+
+def test_malformed_periods_can_fail_the_job(spark):
+    df = sales(spark, ["201601", "2016ab"])
+    assert cleaning.filter_valid_weeks(df).count() == 1
+    with pytest.raises(Exception, match="malformed period: 2016ab"):
+        cleaning.filter_valid_weeks(df, on_invalid="error").collect()
+
+
+def test_reconcile_with_caller_order(spark):
+    df = spark.createDataFrame(
+        [("S", "a", 15.125222, 3), ("S", "b", 15.147218, 1), ("S", "c", 69.72756, 2)],
+        "regionid string, product string, qty double, rank int",
+    )
+    got = {r["product"]: r["share_2dp"] for r in pricing.reconcile_shares(df, order=["rank"]).collect()}
+    assert got == {"a": 15.13, "b": 15.14, "c": 69.73}
