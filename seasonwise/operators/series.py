@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonwise.functions import cap_at, is_six_digits
+from seasonwise.sources.storage import checkpoint_dir
 
 DEFAULT_KEYS: tuple[str, ...] = ("regionid", "product")
 
@@ -117,6 +118,7 @@ def _hot_windows(
     # monotonically_increasing_id follow that order.  The checkpoint pins those
     # ids (and cuts the lineage) before they are used twice below.
     order = [F.col(k).asc() for k in keys] + _series_order() + [F.col("_row").asc()]
+    checkpoint_dir(rows.sparkSession)
     tagged = (
         rows.withColumn("_row", F.monotonically_increasing_id())
         .repartitionByRange(*order)
