@@ -92,12 +92,18 @@ def write_loads(spark, df, folder, files):
 
 
 def test_ingest_stream_survives_a_restart(spark, tmp_dir):
+    import time
+
     src = f"{tmp_dir}/src"
     write_loads(spark, loads(spark), src, 3)
     args = (spark, src, loads(spark).schema, f"{tmp_dir}/landed", f"{tmp_dir}/ckpt")
+    # Stop after the first micro-batch (one file of three), then resume.
     first = jobs.ingest_stream(*args, max_files_per_trigger=1, available_now=False)
-    first.processAllAvailable()
+    deadline = time.time() + 120
+    while not first.recentProgress and time.time() < deadline:
+        time.sleep(0.5)
     first.stop()
+    assert len(first.recentProgress) == 1
     jobs.ingest_stream(*args, max_files_per_trigger=1).awaitTermination()
     landed = jobs.read_landed(spark, f"{tmp_dir}/landed")
     expected = quality.validate_rows(loads(spark))
@@ -105,6 +111,14 @@ def test_ingest_stream_survives_a_restart(spark, tmp_dir):
     assert expected.exceptAll(landed.select(*expected.columns)).count() == 0
 
 
+def test_replayed_batch_replaces_its_partial_output(spark, tmp_dir):
+    rows = loads(spark)
+    jobs.ingest_batch(rows.limit(3), 7, tmp_dir)  # a first attempt that stopped part-way
+    jobs.ingest_batch(rows, 7, tmp_dir)  # the replay of the same batch id
+    landed = jobs.read_landed(spark, tmp_dir)
+    assert landed.count() == rows.count()
+
+
 def test_upsert_stream_matches_batch_winners(spark, tmp_dir):
     src = f"{tmp_dir}/src"
     write_loads(spark, loads(spark), src, 4)
