@@ -11,6 +11,8 @@ table, not in-memory stream state, so it survives lost executors.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,8 +33,21 @@ def _load_stream(spark: SparkSession, source_dir: str, schema: StructType, max_f
     return reader.parquet(source_dir)
 
 
+def batch_tag(checkpoint: str, epoch: int) -> str:
+    """The id a micro-batch writes under: the checkpoint's fingerprint and the epoch.
+
+    A restart from the same checkpoint replays an epoch into the same
+    partitions (exactly once); a stream started with a new checkpoint restarts
+    epochs at 0 but can never overwrite the batches of an earlier checkpoint.
+    """
+    return f"{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{epoch:012d}"
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def tagged(df: DataFrame, epoch: int) -> None:
+        handler(df, batch_tag(checkpoint, epoch))
+
+    writer = stream.writeStream.foreachBatch(tagged).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -42,7 +57,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 # ---------------------------------------------------------------------------
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, landing_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int | str, landing_dir: str) -> None:
     """Validate one batch and write it once under its batch id, split by status.
 
     Clean rows land in ``status=clean``, rejected rows with their reason in
@@ -50,7 +65,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, landing_dir: str) -> None:
     """
     validated = quality.with_status(quality.validate_rows(batch))
     (
-        validated.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        validated.withColumn("batch_id", F.lit(str(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("status", "batch_id")
@@ -107,7 +122,7 @@ def _series_bucket(keys=DEFAULT_KEYS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(INDEX_BUCKETS)).cast("int")
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir: str) -> None:
+def refresh_batch(batch: DataFrame, batch_id: int | str, landing_dir: str, index_dir: str) -> None:
     """Land one batch and recompute the index of every series bucket it touched.
 
     A series lies wholly inside one bucket, so recomputing a bucket from all
@@ -115,7 +130,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, landing_dir: str, index_dir:
     """
     spark = batch.sparkSession
     landed = batch.select("regionid", "product", "yearweek", "qty").withColumn("bucket", _series_bucket())
-    landed = landed.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
+    landed = landed.withColumn("batch_id", F.lit(str(batch_id))).persist()
     try:
         # At most INDEX_BUCKETS small values come back to the Spark driver.
         touched = sorted(r["bucket"] for r in landed.select("bucket").distinct().collect())

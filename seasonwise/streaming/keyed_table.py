@@ -44,7 +44,7 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def merge_batch(
     batch: DataFrame,
-    batch_id: int,
+    batch_id: int | str,
     table_dir: str,
     keys: Sequence[str] = SELLOUT_KEY,
     order: Sequence[str] = LATEST_ORDER,
@@ -53,13 +53,15 @@ def merge_batch(
 ) -> None:
     """Merge ``batch`` into the table at ``table_dir`` as batch ``batch_id``.
 
+    ``batch_id`` names the load: merging the same id again replaces that
+    load's contribution (a replay), so ids must be unique per distinct load.
     Rows with a null key are left out.  Bucketing on the period by default
     keeps a weekly load, which mostly touches recent weeks, to a few buckets.
     """
     spark = batch.sparkSession
     base = table_dir.rstrip("/")
     winners = latest_per_key(batch, keys, order).withColumn("bucket", _bucket(bucket_by, buckets))
-    winners = winners.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).persist()
+    winners = winners.withColumn("batch_id", F.lit(str(batch_id))).persist()
     try:
         # At most `buckets` small values come back to the Spark driver.
         touched = sorted(r["bucket"] for r in winners.select("bucket").distinct().collect())
@@ -81,7 +83,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/current").drop("bucket")
 
 
-def merge_batches(batches: Sequence[DataFrame], table_dir: str, first_batch_id: int = 0, **options) -> None:
-    """Merge several batches in order, numbering them from ``first_batch_id``."""
+def merge_batches(batches: Sequence[DataFrame], table_dir: str, load_name: str, **options) -> None:
+    """Merge several batches in order as loads ``<load_name>-0``, ``<load_name>-1``, ..."""
     for i, batch in enumerate(batches):
-        merge_batch(batch, first_batch_id + i, table_dir, **options)
+        merge_batch(batch, f"{load_name}-{i}", table_dir, **options)

@@ -82,8 +82,8 @@ def test_keyed_table_independent_of_batches_and_replays(spark, tmp_dir, split):
         part = rows[start : start + size]
         start += size
         batches.append(spark.createDataFrame([r[:-1] for r in part], SCHEMA))
-    keyed_table.merge_batches(batches, tmp_dir, buckets=4)
-    keyed_table.merge_batch(batches[0], 0, tmp_dir, buckets=4)  # replayed batch
+    keyed_table.merge_batches(batches, tmp_dir, load_name="load", buckets=4)
+    keyed_table.merge_batch(batches[0], "load-0", tmp_dir, buckets=4)  # replayed batch
     assert winners(keyed_table.read_current(spark, tmp_dir)) == winners(quality.latest_per_key(loads(spark)))
 
 
@@ -111,6 +111,15 @@ def test_ingest_stream_survives_a_restart(spark, tmp_dir):
     assert expected.exceptAll(landed.select(*expected.columns)).count() == 0
 
 
+def test_new_checkpoint_never_overwrites_earlier_batches(spark, tmp_dir):
+    assert jobs.batch_tag("/ckpt/a", 0) != jobs.batch_tag("/ckpt/b", 0)
+    assert jobs.batch_tag("/ckpt/a", 3) == jobs.batch_tag("/ckpt/a", 3)
+    rows = loads(spark)
+    jobs.ingest_batch(rows, jobs.batch_tag("/ckpt/a", 0), tmp_dir)
+    jobs.ingest_batch(rows, jobs.batch_tag("/ckpt/b", 0), tmp_dir)
+    assert jobs.read_landed(spark, tmp_dir).count() == 2 * rows.count()
+
+
 def test_replayed_batch_replaces_its_partial_output(spark, tmp_dir):
     rows = loads(spark)
     jobs.ingest_batch(rows.limit(3), 7, tmp_dir)  # a first attempt that stopped part-way
