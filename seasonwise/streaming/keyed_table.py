@@ -14,6 +14,10 @@ the current table does not depend on how rows were split into batches, on
 their order, or on repeats.  If a run stops between the two writes, replaying
 the batch repairs it: the log is the source of truth and the current table is
 derived from it.
+
+Each load logs only its own per-key winners, so with incremental loads the log
+holds about as many rows as the table, and recomputing the touched buckets
+costs about as much as rewriting them.
 """
 
 from __future__ import annotations
