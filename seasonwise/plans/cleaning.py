@@ -82,10 +82,15 @@ _LENIENT = """CASE
   WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = '-infinity' THEN CAST('-Infinity' AS DOUBLE)
 END"""
 
+def lenient_sql(column: str) -> str:
+    """DuckDB text of the lenient number parsing of ``column``."""
+    return _LENIENT.format(c=column)
+
+
 CAST_MEASURES_SQL = f"""
 SELECT idx, regionid, accountid, product, item, yearweek,
-       {_LENIENT.format(c="qty")} AS qty,
-       {_LENIENT.format(c="target")} AS target
+       {lenient_sql("qty")} AS qty,
+       {lenient_sql("target")} AS target
 FROM sellout_wide
 """
 

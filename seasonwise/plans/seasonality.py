@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonwise.operators import enrich, seasonality, series
+from seasonwise.plans.cleaning import lenient_sql
 from seasonwise.sources import read_table
 
 # Clean weekly series rows shared by the reference queries below: non-null
@@ -230,3 +231,36 @@ FROM sellout_weekly
 WHERE product IS NOT NULL AND regionid IS NOT NULL AND regexp_full_match(yearweek, '[0-9]{6}')
 GROUP BY regionid, product
 """
+
+
+WIDE_SEASONALITY_INDEX_SQL = f"""
+WITH parsed AS (
+  SELECT regionid, product, yearweek, {lenient_sql("qty")} AS q
+  FROM (SELECT DISTINCT * FROM sellout_wide)
+),
+totals AS (
+  SELECT regionid, product, yearweek, TRY_CAST(yearweek AS INTEGER) AS t,
+         sum(CASE WHEN isnan(q) OR isinf(q) THEN NULL ELSE q END) AS total
+  FROM parsed
+  WHERE product IS NOT NULL AND regionid IS NOT NULL
+    AND regexp_full_match(yearweek, '[0-9]{{6}}')
+    AND TRY_CAST(substr(yearweek, 5, 2) AS INTEGER) <= 52
+  GROUP BY regionid, product, yearweek
+),
+smooth AS (
+  SELECT *, substr(yearweek, 5, 2) AS week,
+         avg(volume) OVER (PARTITION BY regionid, product ORDER BY t, volume NULLS FIRST
+                           ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING) AS ma,
+         count(*) OVER (PARTITION BY regionid, product) AS n
+  FROM (SELECT *, CASE WHEN total > 700000 THEN 700000.0 ELSE total END AS volume FROM totals)
+)
+SELECT regionid, product, week, avg(volume) AS avg_volume, avg(ma) AS avg_ma,
+       avg(CASE WHEN ma = 0 THEN 1.0 ELSE volume / ma END) AS avg_ratio
+FROM smooth WHERE n >= 17
+GROUP BY regionid, product, week
+"""
+
+
+def wide_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonality index per store and product from the wide export's weekly totals."""
+    return seasonality.wide_seasonality_index(read_table(spark, data_dir, "sellout_wide"))

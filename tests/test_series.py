@@ -200,3 +200,18 @@ def test_hot_path_handles_a_large_run_of_copies(spark):
     split = split.select("pos", F.round("ma", 9).alias("ma"))
     assert split.count() == 2200
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_export_rows_count_copies_once_and_skip_non_finite(spark):
+    rows = [
+        (1, "A01", "P1", "201601", "5"),
+        (1, "A01", "P1", "201601", "5"),  # an export copy of row 1
+        (2, "A01", "P1", "201601", " 2.5 "),
+        (3, "A01", "P1", "201602", "NaN"),
+        (4, "A01", "P1", "201602", "1,012"),
+        (5, "A01", "P1", "201603", "-Infinity"),
+    ]
+    wide = spark.createDataFrame(rows, "idx long, regionid string, product string, yearweek string, qty string")
+    totals = seasonality.group_week_totals(seasonality.export_rows(wide), ("regionid", "product"))
+    got = {r["yearweek"]: r["volume"] for r in totals.collect()}
+    assert got == {"201601": 7.5, "201602": None, "201603": None}
