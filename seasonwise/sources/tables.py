@@ -7,6 +7,8 @@ filters into the scan of whatever query uses them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables of the weekly sell-out domain.
@@ -22,10 +24,10 @@ SALES_TABLES = (
 )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str | os.PathLike, name: str) -> str:
+    return f"{os.fspath(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | os.PathLike, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
