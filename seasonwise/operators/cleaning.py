@@ -31,9 +31,8 @@ def guard_periods(df: DataFrame, period: str = "yearweek", on_invalid: str = "dr
     if on_invalid == "drop":
         return df.where(is_six_digits(period))
     if on_invalid == "error":
-        check = F.when(
-            ~is_six_digits(period), F.raise_error(F.concat(F.lit("malformed period: "), F.coalesce(F.col(period), F.lit("NULL"))))
-        ).otherwise(F.lit(True))
+        message = F.concat(F.lit("malformed period: "), F.coalesce(F.col(period), F.lit("NULL")))
+        check = F.when(~is_six_digits(period), F.raise_error(message)).otherwise(F.lit(True))
         return df.where(check.cast("boolean"))
     raise ValueError("on_invalid must be 'drop' or 'error'")
 

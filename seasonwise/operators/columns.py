@@ -73,7 +73,9 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def with_key(df: DataFrame, parts: Sequence[str] = ("regionid", "product"), name: str = "keycol", sep: str = "_") -> DataFrame:
+def with_key(
+    df: DataFrame, parts: Sequence[str] = ("regionid", "product"), name: str = "keycol", sep: str = "_"
+) -> DataFrame:
     """Add the composite key column ``name``."""
     return df.withColumn(name, compose_key(*parts, sep=sep))
 

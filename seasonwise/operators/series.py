@@ -306,7 +306,8 @@ def moving_average_full(
     else:
         frames = {"_ma_lo": (-h, h - 1), "_ma_hi": (-h + 1, h)}
         min_rows = order + 1
-    out = _short_series(with_series_windows(rows, frames, keys, hot_series_rows, block_rows, hot_keys), min_rows, on_short)
+    windowed = with_series_windows(rows, frames, keys, hot_series_rows, block_rows, hot_keys)
+    out = _short_series(windowed, min_rows, on_short)
     out = out.where((F.col("pos") >= h) & (F.col("pos") <= F.col("n") - 1 - h))
     ma = F.col("ma") if order % 2 else _even_mean("_ma_lo", "_ma_hi")
     return out.select(*keys, "pos", ma.alias("ma"))
@@ -340,7 +341,8 @@ def moving_average_padded(
         min_rows = order + 1
         middle = (F.col("pos") >= h) & (F.col("pos") <= F.col("n") - 1 - h)
         ma = F.when(middle, _even_mean("_ma_lo", "_ma_hi")).otherwise(F.col("_ma_edge"))
-    out = _short_series(with_series_windows(rows, frames, keys, hot_series_rows, block_rows, hot_keys), min_rows, on_short)
+    windowed = with_series_windows(rows, frames, keys, hot_series_rows, block_rows, hot_keys)
+    out = _short_series(windowed, min_rows, on_short)
     return out.select(*rows.columns, "pos", ma.alias("ma")).drop(_ORDER_COL)
 
 
