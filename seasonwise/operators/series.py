@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonwise.functions import cap_at, is_six_digits
+from seasonwise.operators.sizing import BROADCAST_BYTES, footprint
 from seasonwise.sources.storage import checkpoint_dir
 
 DEFAULT_KEYS: tuple[str, ...] = ("regionid", "product")
@@ -48,9 +49,8 @@ HOT_SERIES_ROWS = 1_000_000
 # Positions per block on the hot path; each block is one window partition.
 BLOCK_ROWS = 65_536
 
-# Hot-key and offset tables up to this many rows are broadcast; both are
-# bounded by (input rows / HOT_SERIES_ROWS) + number of partitions.
-BROADCAST_KEY_ROWS = 100_000
+# Per-row bytes of the offset table beyond its key columns.
+_SPAN_ROW_BYTES = 48
 
 _ORDER_COL = "_period_no"
 
@@ -176,16 +176,22 @@ class HotKeys:
     """Keys of series too long for one window task, found by one counting pass.
 
     ``table`` is None when there are none, which is the common case: then
-    every series takes the single-shuffle path.
+    every series takes the single-shuffle path.  ``rows`` and ``bytes``
+    measure the key table; there are at most (input rows / threshold) keys.
     """
 
-    def __init__(self, table: DataFrame | None, count: int):
+    def __init__(self, table: DataFrame | None, rows: int, size: int = 0):
         self.table = table
-        self.count = count
+        self.rows = rows
+        self.bytes = size
 
-    @property
-    def broadcastable(self) -> bool:
-        return self.count <= BROADCAST_KEY_ROWS
+    def offsets_broadcastable(self, partitions: int) -> bool:
+        """Whether the per-(key, partition) offset table fits the broadcast limit.
+
+        It has at most one row per hot key plus one per range partition.
+        """
+        per_row = self.bytes / max(self.rows, 1) + _SPAN_ROW_BYTES
+        return per_row * (self.rows + partitions) <= BROADCAST_BYTES
 
 
 def find_hot_keys(
@@ -210,10 +216,10 @@ def find_hot_keys(
     for k in keys:
         keep = keep & F.col(k).isNotNull()
     hot = df.where(keep).groupBy(*keys).count().where(F.col("count") > F.lit(threshold)).select(*keys)
-    n = hot.count()
-    if n == 0:
+    size = footprint(hot)
+    if size.rows == 0:
         return HotKeys(None, 0)
-    return HotKeys(F.broadcast(hot) if n <= BROADCAST_KEY_ROWS else hot, n)
+    return HotKeys(F.broadcast(hot) if size.broadcastable else hot, size.rows, size.bytes)
 
 
 def with_series_windows(
@@ -240,7 +246,9 @@ def with_series_windows(
         return _cold_windows(rows, keys, frames)
     cold = _cold_windows(rows.join(hot.table, list(keys), "left_anti"), keys, frames)
     hot_rows = rows.join(hot.table, list(keys), "left_semi")
-    return cold.unionByName(_hot_windows(hot_rows, keys, frames, block_rows, hot.broadcastable))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = hot.offsets_broadcastable(partitions)
+    return cold.unionByName(_hot_windows(hot_rows, keys, frames, block_rows, small))
 
 
 def _half(order: int) -> int:
