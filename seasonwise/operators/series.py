@@ -49,6 +49,9 @@ HOT_SERIES_ROWS = 1_000_000
 # Positions per block on the hot path; each block is one window partition.
 BLOCK_ROWS = 65_536
 
+# Longest series that group_series gathers into a single row.
+MAX_GATHERED_ROWS = 5_000_000
+
 # Per-row bytes of the offset table beyond its key columns.
 _SPAN_ROW_BYTES = 48
 
@@ -358,13 +361,23 @@ def group_series(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     period: str = "yearweek",
+    max_rows: int | None = MAX_GATHERED_ROWS,
 ) -> DataFrame:
     """Gather each key's rows into one ordered array of (period, volume) pairs.
 
     Ordered by period as a number, then volume with nulls first; repeats stay.
     ``collect_list`` aggregates partially on the map side.  The result holds a
-    whole series in one row by design, so it is meant for bounded series.
+    whole series in one row by design, so a series longer than ``max_rows``
+    is refused with an error before any work, rather than failing late for
+    lack of memory; the row-level jobs (positions, moving averages) handle
+    such series.  ``max_rows=None`` skips the check.
     """
+    if max_rows is not None:
+        too_long = find_hot_keys(rows, keys, max_rows)
+        if too_long.table is not None:
+            raise ValueError(
+                f"{too_long.rows} series have more than {max_rows} rows and cannot be gathered into one value"
+            )
     item = F.struct(
         F.col(_ORDER_COL).alias("t"),
         F.col("volume").isNotNull().alias("has_volume"),

@@ -215,3 +215,10 @@ def test_export_rows_count_copies_once_and_skip_non_finite(spark):
     totals = seasonality.group_week_totals(seasonality.export_rows(wide), ("regionid", "product"))
     got = {r["yearweek"]: r["volume"] for r in totals.collect()}
     assert got == {"201601": 7.5, "201602": None, "201603": None}
+
+
+def test_group_series_refuses_series_too_long_to_gather(spark):
+    rows = series.series_rows(weekly(spark, list(range(30))), max_week=None, cap=None)
+    assert series.group_series(rows, max_rows=30).count() == 1
+    with pytest.raises(ValueError, match="cannot be gathered"):
+        series.group_series(rows, max_rows=29)
