@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import pytest
 
+from seasonwise.operators import seasonality as seasonality_ops
+from seasonwise.operators import series
 from seasonwise.plans import cleaning, enrichment, pricing, seasonality, storage_jobs
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -47,3 +49,25 @@ def test_cases_found():
 def test_query_matches_reference_sql(spark, folder, con, module, name):
     df = getattr(module, name)(spark, str(folder))
     assert_same_rows(df, con, getattr(module, f"{name.upper()}_SQL"))
+
+
+# A low threshold and small blocks send every series of the sample through the hot path.
+HOT = {"hot_series_rows": 40, "block_rows": 64}
+
+
+def test_hot_path_ratios_match_reference_sql(spark, folder, con):
+    rows = series.series_rows(spark.read.parquet(str(folder / "sellout_weekly.parquet")))
+    out = seasonality_ops.seasonal_ratio_rows(rows, 17, **HOT)
+    out = out.select("regionid", "product", "yearweek", "week", "volume", "ma", "ratio")
+    assert_same_rows(out, con, seasonality.SEASONAL_RATIO_SQL)
+
+
+def test_hot_path_even_average_matches_reference_sql(spark, folder, con):
+    rows = series.series_rows(spark.read.parquet(str(folder / "sellout_weekly.parquet")))
+    assert_same_rows(series.moving_average_full(rows, 52, **HOT), con, seasonality.MOVING_AVERAGE_EVEN_SQL)
+
+
+def test_hot_path_positions_match_reference_sql(spark, folder, con):
+    rows = series.series_rows(spark.read.parquet(str(folder / "sellout_weekly.parquet")))
+    out = series.series_position(rows, **HOT).select("regionid", "product", "yearweek", "volume", "pos")
+    assert_same_rows(out, con, seasonality.SERIES_POSITION_SQL)
