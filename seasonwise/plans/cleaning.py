@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from seasonwise import functions as fn
+from seasonwise.plans._sql import lenient_sql
 from seasonwise.operators import cleaning, columns
 from seasonwise.sources import read_table
 
@@ -74,19 +75,6 @@ SELECT regionid || '_' || product AS keycol, regionid AS accountid, product, yea
 FROM sellout_weekly
 """
 
-_LENIENT = """CASE
-  WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-    THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE)
-  WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = 'nan' THEN CAST('NaN' AS DOUBLE)
-  WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('infinity', '+infinity') THEN CAST('Infinity' AS DOUBLE)
-  WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) = '-infinity' THEN CAST('-Infinity' AS DOUBLE)
-END"""
-
-def lenient_sql(column: str) -> str:
-    """DuckDB text of the lenient number parsing of ``column``."""
-    return _LENIENT.format(c=column)
-
-
 CAST_MEASURES_SQL = f"""
 SELECT idx, regionid, accountid, product, item, yearweek,
        {lenient_sql("qty")} AS qty,

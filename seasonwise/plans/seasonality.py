@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonwise.operators import enrich, seasonality, series
-from seasonwise.plans.cleaning import lenient_sql
+from seasonwise.plans._sql import lenient_sql
 from seasonwise.sources import read_table
 
 # Clean weekly series rows shared by the reference queries below: non-null

@@ -43,3 +43,23 @@ def test_small_masters_are_broadcast(spark, data_root):
     text = plan_text(enrichment.join_promotions(spark, str(data_root / "sf0.001")))
     assert text.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in text
+
+
+def test_no_query_funnels_rows_into_one_partition(spark, data_root):
+    from seasonwise.plans import pricing, sketches
+
+    folder = str(data_root / "sf0.001")
+    modules = [seasonality, cleaning, enrichment, pricing, sketches]
+    names = [
+        (m, n)
+        for m in modules
+        for n in dir(m)
+        if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
+    ]
+    assert len(names) >= 40
+    for module, name in names:
+        if name == "preview_rows":
+            continue  # a top-n report: per-task top rows, then one small merge by design
+        text = plan_text(getattr(module, name)(spark, folder))
+        assert "SinglePartition" not in text, f"{name} has a single-partition exchange"
+        assert not re.search(r"Window \[.*\], \[\], ", text), f"{name} has an unpartitioned window"

@@ -222,3 +222,8 @@ def test_group_series_refuses_series_too_long_to_gather(spark):
     assert series.group_series(rows, max_rows=30).count() == 1
     with pytest.raises(ValueError, match="cannot be gathered"):
         series.group_series(rows, max_rows=29)
+
+
+def test_ids_with_the_key_separator_stay_whole(spark):
+    out = seasonality.seasonality_index(weekly(spark, [1.0] * 20, key=("A_01", "LED_TV")))
+    assert {(r["regionid"], r["product"]) for r in out.collect()} == {("A_01", "LED_TV")}
