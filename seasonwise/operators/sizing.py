@@ -39,19 +39,36 @@ def _field_bytes(name: str, data_type) -> Column:
     return F.lit(_FIXED_BYTES)
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    per_row = F.lit(_ROW_OVERHEAD)
+    for field in df.schema.fields:
+        per_row = per_row + _field_bytes(field.name, field.dataType)
+    return per_row
+
+
 def footprint(df: DataFrame) -> Footprint:
     """Row count and an upper estimate of one in-memory copy of ``df``, in one aggregate.
 
     Text is measured by its actual UTF-8 length, so a table of a few rows
     with very long values is caught as well as a table of many rows.
     """
-    per_row = F.lit(_ROW_OVERHEAD)
-    for field in df.schema.fields:
-        per_row = per_row + _field_bytes(field.name, field.dataType)
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(per_row).alias("bytes")).first()
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).first()
     return Footprint(int(row["rows"]), int(row["bytes"] or 0))
 
 
+def footprints(*dfs: DataFrame) -> list[Footprint]:
+    """:func:`footprint` of several tables, measured together in one Spark job."""
+    parts = [df.select(F.lit(i).alias("t"), _row_bytes(df).alias("b")) for i, df in enumerate(dfs)]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {
+        r["t"]: Footprint(int(r["rows"]), int(r["bytes"] or 0))
+        for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("rows"), F.sum("b").alias("bytes")).collect()
+    }
+    return [found.get(i, Footprint(0, 0)) for i in range(len(dfs))]
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` with a broadcast hint when its measured footprint is at most ``limit`` bytes."""
     return F.broadcast(df) if footprint(df).bytes <= limit else df

@@ -168,8 +168,18 @@ def seasonal_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonality_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonality index with product and store names added for reporting."""
     index = seasonality.seasonality_index(_sales(spark, data_dir))
-    named = enrich.join_product(index, read_table(spark, data_dir, "product_mst"))
-    named = enrich.join_region(named, read_table(spark, data_dir, "region_mst"))
+    products = read_table(spark, data_dir, "product_mst")
+    regions = read_table(spark, data_dir, "region_mst")
+    small_products, small_regions = enrich.broadcast_decisions(
+        enrich.dimension_side(products, ["productid"], ["productname"]),
+        enrich.dimension_side(regions, ["regionid"], ["regionname"]),
+    )
+    named = enrich.dimension_join(
+        index, products, ["product"], ["productid"], ["productname"], broadcast=small_products
+    )
+    named = enrich.dimension_join(
+        named, regions, ["regionid"], ["regionid"], ["regionname"], broadcast=small_regions
+    )
     return named.select(
         "regionid", "product", "week", "productname", "regionname", "avg_volume", "avg_ma", "avg_ratio"
     )
