@@ -137,7 +137,8 @@ def refresh_batch(batch: DataFrame, batch_id: int | str, landing_dir: str, index
         if not touched:
             return
         (
-            landed.write.mode("overwrite")
+            landed.hint("rebalance", "bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch_id")
             .parquet(landing_dir)
@@ -145,11 +146,11 @@ def refresh_batch(batch: DataFrame, batch_id: int | str, landing_dir: str, index
     finally:
         landed.unpersist()
     rows = spark.read.parquet(landing_dir).where(F.col("bucket").isin(touched))
-    # Index rows are bounded per series (one per week of year), so gathering
-    # each bucket into one file is safe even when one series is hot.
+    # A bucket holds the index rows of many series, so it is rebalanced like
+    # the landed rows: about one file per bucket, split when a bucket is too big.
     index = seasonality.seasonality_index(rows).withColumn("bucket", _series_bucket())
     (
-        index.repartition("bucket")
+        index.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

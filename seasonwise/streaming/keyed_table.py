@@ -38,8 +38,11 @@ def _bucket(columns: Sequence[str], buckets: int):
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    # Rebalancing on the partition columns gives about one file per bucket at a
+    # sensible size, and adaptive execution splits a bucket too large for one task.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -75,7 +78,7 @@ def merge_batch(
     finally:
         winners.unpersist()
     # Grouping on (bucket, keys) spreads even a bucket that holds most rows
-    # over many tasks; each task writes one file per bucket it holds.
+    # over many tasks before the write rebalances the result into files.
     log = spark.read.parquet(f"{base}/log").where(F.col("bucket").isin(touched)).drop("batch_id")
     current = latest_per_key(log, ["bucket", *keys], order)
     ordered = [*keys, *[c for c in batch.columns if c not in keys]]
