@@ -69,7 +69,8 @@ def test_split_key_parts(spark):
 def test_split_yearweek(spark):
     df = sales(spark, ["201407", "2014", None, "20140a"])
     got = columns.split_yearweek(df).collect()
-    assert [(r["year"], r["week_no"], r["week"]) for r in got] == [(2014, 7, "07"), (None, None, None), (None, None, None), (None, None, None)]
+    parts = [(r["year"], r["week_no"], r["week"]) for r in got]
+    assert parts == [(2014, 7, "07")] + [(None, None, None)] * 3
 
 
 def test_lenient_double(spark):

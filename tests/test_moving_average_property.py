@@ -26,7 +26,8 @@ def direct(rows, order):
 @given(data=SERIES, order=st.sampled_from([3, 5, 17]))
 def test_padded_average_matches_direct(spark, data, order):
     weeks = [(f"2016{w:02d}", v) for w, v in data]
-    df = spark.createDataFrame([("A01", "P", w, v) for w, v in weeks], "regionid string, product string, yearweek string, qty double")
+    schema = "regionid string, product string, yearweek string, qty double"
+    df = spark.createDataFrame([("A01", "P", w, v) for w, v in weeks], schema)
     rows = series.series_rows(df, cap=None)
     expected = direct([(int(w), v) for w, v in weeks], order) if len(weeks) >= order else []
     for opts in ({}, {"hot_series_rows": 5, "block_rows": 9}):

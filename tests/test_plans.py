@@ -17,7 +17,8 @@ def plan_text(df) -> str:
 
 
 def exchanges(df) -> list[str]:
-    return [line for line in plan_text(df).splitlines() if re.search(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobin)", line)]
+    pattern = r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobin)"
+    return [line for line in plan_text(df).splitlines() if re.search(pattern, line)]
 
 
 def test_seasonality_index_shuffles_once(spark, data_root):

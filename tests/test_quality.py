@@ -42,7 +42,8 @@ def loads(spark):
 
 def test_validation_reasons(spark):
     got = [r["reason"] for r in quality.validate_rows(loads(spark)).collect()]
-    assert got == [None, None, None, None, "null_qty", None, "null_product", None, "bad_yearweek", "bad_yearweek", "bad_yearweek", None]
+    bad = "bad_yearweek"
+    assert got == [None, None, None, None, "null_qty", None, "null_product", None, bad, bad, bad, None]
 
 
 def test_split_valid_keeps_every_row_once(spark):

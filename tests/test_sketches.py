@@ -27,7 +27,8 @@ def test_quantiles_rank_within_one_percent(spark):
         F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("p"), (F.col("id") % 5).cast("string"))).alias("product"),
         F.when(F.col("id") % 101 == 0, None).otherwise(((F.col("id") * 7919) % 10007).cast("decimal(38,10)")).alias("qty"),
     )
-    df = df.unionByName(spark.createDataFrame([("single", 4.5)], "product string, qty double").withColumn("qty", F.col("qty").cast("decimal(38,10)")))
+    single = spark.createDataFrame([("single", 4.5)], "product string, qty double")
+    df = df.unionByName(single.withColumn("qty", F.col("qty").cast("decimal(38,10)")))
     out = {r["product"]: r for r in sketches.approx_quantiles(df).collect()}
     assert (out["single"]["p50"], out["single"]["p90"], out["single"]["p99"]) == (4.5, 4.5, 4.5)
     values = {}
