@@ -13,6 +13,8 @@ never overrides one that is set (for example by ``spark-submit --conf``):
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -24,6 +26,20 @@ DEFAULTS = {
 }
 
 
+# Target size of one shuffle partition; adaptive execution coalesces toward it.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES, minimum: int = 200) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``: one per target size.
+
+    Start high and let adaptive execution coalesce: 100 TB at 256 MB gives
+    about 400,000 partitions, each small enough to sort and window in memory
+    without spilling.
+    """
+    return max(minimum, math.ceil(input_bytes / partition_bytes))
+
+
 def tune_session(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
     """Apply :data:`DEFAULTS` (and ``shuffle_partitions``, if given) where unset; return the session."""
     settings = dict(DEFAULTS)
