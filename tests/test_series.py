@@ -227,3 +227,22 @@ def test_group_series_refuses_series_too_long_to_gather(spark):
 def test_ids_with_the_key_separator_stay_whole(spark):
     out = seasonality.seasonality_index(weekly(spark, [1.0] * 20, key=("A_01", "LED_TV")))
     assert {(r["regionid"], r["product"]) for r in out.collect()} == {("A_01", "LED_TV")}
+
+
+@pytest.mark.parametrize("partitions,adaptive", [(3, "true"), (50, "true"), (7, "false")])
+def test_hot_path_independent_of_partitioning(spark, partitions, adaptive):
+    data = [("A01", "P1", f"2016{i % 52 + 1:02d}", float(i % 5) if i % 9 else None) for i in range(300)]
+    df = spark.createDataFrame(data * 2, "regionid string, product string, yearweek string, qty double")
+    rows = series.series_rows(df)
+    plain = series.moving_average_padded(rows, 17, hot_series_rows=None).select("pos", F.round("ma", 9).alias("ma"))
+    expected = sorted(map(tuple, plain.collect()))
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled"))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        split = series.moving_average_padded(rows, 17, hot_series_rows=50, block_rows=32)
+        got = sorted(map(tuple, split.select("pos", F.round("ma", 9).alias("ma")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
+    assert got == expected
