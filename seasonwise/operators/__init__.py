@@ -3,4 +3,14 @@
 Every operator extends the caller's logical plan and returns it unexecuted;
 only sinks run a plan.  Column names and constants are parameters with the
 domain's usual values as defaults.
+
+* ``cleaning``: period filters, product and store scopes, point lookups, the quantity ceiling
+* ``columns``: projections, lenient casts, schema application, keys, period parts, previews
+* ``enrich``: master-data joins with measured broadcasts
+* ``series``: series rows, positions and centred moving averages (with the hot-series path)
+* ``seasonality``: ratios, the weekly index, group and wide-export indices, weekly profiles
+* ``pricing``: uplift, discounts, labels, half-up rounding, share reconciliation
+* ``sketches``: approximate distinct counts and quantiles
+* ``quality``: validation, de-duplication, latest-wins selection
+* ``sizing``: table measurements behind broadcast decisions
 """

@@ -21,6 +21,8 @@ _FIXED_BYTES = 16
 
 @dataclass(frozen=True)
 class Footprint:
+    """Row count and an upper estimate of the in-memory bytes of one copy of a table."""
+
     rows: int
     bytes: int
 
@@ -67,8 +69,3 @@ def footprints(*dfs: DataFrame) -> list[Footprint]:
         for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("rows"), F.sum("b").alias("bytes")).collect()
     }
     return [found.get(i, Footprint(0, 0)) for i in range(len(dfs))]
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint when its measured footprint is at most ``limit`` bytes."""
-    return F.broadcast(df) if footprint(df).bytes <= limit else df
