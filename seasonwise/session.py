@@ -40,14 +40,22 @@ def partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES, min
     return max(minimum, math.ceil(input_bytes / partition_bytes))
 
 
+def _explicitly_set(spark: SparkSession, key: str) -> bool:
+    """Whether ``key`` was set by the application or cluster rather than defaulted."""
+    try:
+        return spark.sparkContext.getConf().contains(key)
+    except Exception:
+        # A remote session exposes no SparkContext; treat set values as explicit.
+        return spark.conf.get(key, None) is not None
+
+
 def tune_session(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
     """Apply :data:`DEFAULTS` (and ``shuffle_partitions``, if given) where unset; return the session."""
     settings = dict(DEFAULTS)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    explicit = dict(spark.sparkContext.getConf().getAll())
     for key, value in settings.items():
-        if key not in explicit:
+        if spark.conf.get(key, None) is None or not _explicitly_set(spark, key):
             spark.conf.set(key, value)
     return spark
 

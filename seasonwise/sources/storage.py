@@ -15,13 +15,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _spark_context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one below the warehouse if none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    """The session's checkpoint folder, setting one below the warehouse if none is configured.
+
+    A remote session has no SparkContext to set; there the configured
+    ``spark.checkpoint.dir`` is used as it is.
+    """
+    sc = _spark_context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this session")
+        return configured
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
