@@ -25,6 +25,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from seasonwise.llm.expressions import broadcast_if_small, store
 
@@ -58,7 +59,7 @@ def fingerprint(text: str | None) -> int:
     return int(np.packbits(votes * 2 > last, bitorder="little").view("<u8")[0])
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The fingerprint of each text, its 64 bits as a signed number."""
     for texts in batches:

@@ -41,11 +41,15 @@ _DATE = (
     r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9A-Za-z/-])"
 )
 _SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
+# A number with blanks must not swallow the number after it: equal values would no longer be equal.
 _PHONE = (
-    r"(?<![0-9A-Za-z+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9A-Za-z])"
+    r"(?<![0-9A-Za-z+])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])"
+    r"|(?<![0-9A-Za-z+])\+(?!1)[0-9]{2,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![0-9A-Za-z])"
     r"|(?<![0-9A-Za-z+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])"
 )
-_CARD = r"(?<![0-9A-Za-z-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
+_CARD = (
+    r"(?<![0-9A-Za-z-])(?:[0-9]{13,19}|[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))(?![0-9A-Za-z])"
+)
 _ANY = "|".join([_EMAIL, _SECRET, _IBAN, _IP, _DATE, _SSN, _CARD, _PHONE])
 
 # Marks around the values found; texts that hold these characters are escaped first.
