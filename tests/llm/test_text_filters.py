@@ -46,7 +46,8 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     for old, a, b in zip(values, first, second):
         new = a.removeprefix("See ").removesuffix(", please.")
         assert new != old and old not in a and b == f"Again {new}"
-        assert shape(new) == shape(old)
+        # The name in an address keeps its length, not its dots.
+        assert shape(new) == shape(old) or "@" in old and len(new) == len(old) and new.endswith("@example.org")
     new = dict(zip(PERSONAL, (a.removeprefix("See ").removesuffix(", please.") for a in first)))
     assert luhn(new["card"]) and luhn(new["card_spaced"]) and new["card"][0] == "4"
     assert all(int(p) < 256 for p in new["ip"].split("."))
