@@ -55,8 +55,10 @@ def filter_since_year(
 
     Only week 53 is excluded, so week 00 and week 54 pass this filter.
     """
+    # Six digits compare as text as they do as numbers, and the scan can skip files by a text range.
     return df.where(
-        is_six_digits(period)
+        (F.col(period) >= F.lit(f"{min_year:04d}"))
+        & is_six_digits(period)
         & (year_number(period) >= F.lit(min_year))
         & (week_number(period) != F.lit(excluded_week))
     )

@@ -78,8 +78,8 @@ def reconcile_shares(
     scale = 10**digits
     sums = (
         df.where(F.col(item).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group, item, *[c for c in (order or []) if c not in (group, item)])
-        .agg(F.sum(value).alias("_sum"))
+        .groupBy(group, item)
+        .agg(F.sum(value).alias("_sum"), *[F.min(c).alias(c) for c in (order or []) if c not in (group, item)])
     )
     g = Window.partitionBy(group)
     ordered = g.orderBy(*[F.col(c).asc() for c in (order or [item])])

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasonwise.sources.storage import read_written
+
 from seasonwise.functions import is_six_digits, week_number
 
 # Reasons a raw row cannot feed the seasonality jobs, in the order they are tested.
@@ -69,9 +71,16 @@ def write_validated(df: DataFrame, path: str, mode: str = "overwrite", reason: s
     with_status(validate_rows(df, reason), reason).write.mode(mode).partitionBy("status").parquet(path)
 
 
+# Columns of validated weekly rows, for a table that has none yet.
+VALIDATED_SCHEMA = (
+    "regionid string, productgroup string, product string, yearweek string, qty decimal(38,10), "
+    "loaded_at timestamp_ntz, reason string, status string"
+)
+
+
 def read_validated(spark, path: str, status: str, reason: str = "reason") -> DataFrame:
-    """The clean or the quarantined rows written by :func:`write_validated`."""
-    rows = spark.read.parquet(f"{path.rstrip('/')}/status={status}")
+    """The clean or the quarantined rows written by :func:`write_validated`; either may be empty."""
+    rows = read_written(spark, path, VALIDATED_SCHEMA).where(F.col("status") == status).drop("status")
     return rows.drop(reason) if status == CLEAN else rows
 
 

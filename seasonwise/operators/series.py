@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonwise.functions import cap_at, is_six_digits
+from seasonwise.operators.cleaning import guard_periods
 from seasonwise.operators.sizing import BROADCAST_BYTES, footprint
 from seasonwise.sources.storage import checkpoint_dir
 
@@ -49,9 +50,6 @@ HOT_SERIES_ROWS = 1_000_000
 # Positions per block on the hot path; each block is one window partition.
 BLOCK_ROWS = 65_536
 
-# Longest series that group_series gathers into a single row.
-MAX_GATHERED_ROWS = 5_000_000
-
 # Per-row bytes of the offset table beyond its key columns.
 _SPAN_ROW_BYTES = 48
 
@@ -65,6 +63,7 @@ def series_rows(
     value: str = "qty",
     max_week: int | None = DEFAULT_MAX_WEEK,
     cap: float | None = DEFAULT_CAP,
+    on_invalid: str = "drop",
 ) -> DataFrame:
     """Clean rows of weekly series.
 
@@ -73,7 +72,9 @@ def series_rows(
     every week).  Returns the keys, the period text, ``week`` (characters 5-6),
     ``volume`` (the value as double, capped at ``cap`` unless ``cap`` is None;
     negatives and nulls stay) and a hidden numeric period used for ordering.
+    Malformed periods are left out, or fail the job with ``on_invalid='error'``.
     """
+    sales = guard_periods(sales, period, on_invalid)
     keep = is_six_digits(period)
     if max_week is not None:
         keep = keep & (F.substring(period, 5, 2).try_cast("int") <= F.lit(max_week))
@@ -219,9 +220,12 @@ def find_hot_keys(
     for k in keys:
         keep = keep & F.col(k).isNotNull()
     hot = df.where(keep).groupBy(*keys).count().where(F.col("count") > F.lit(threshold)).select(*keys)
+    checkpoint_dir(df.sparkSession)
     size = footprint(hot)
     if size.rows == 0:
         return HotKeys(None, 0)
+    # Later jobs read the few keys from the checkpoint instead of counting again.
+    hot = hot.checkpoint()
     return HotKeys(F.broadcast(hot) if size.broadcastable else hot, size.rows, size.bytes)
 
 
@@ -361,23 +365,14 @@ def group_series(
     rows: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
     period: str = "yearweek",
-    max_rows: int | None = MAX_GATHERED_ROWS,
 ) -> DataFrame:
     """Gather each key's rows into one ordered array of (period, volume) pairs.
 
     Ordered by period as a number, then volume with nulls first; repeats stay.
     ``collect_list`` aggregates partially on the map side.  The result holds a
-    whole series in one row by design, so a series longer than ``max_rows``
-    is refused with an error before any work, rather than failing late for
-    lack of memory; the row-level jobs (positions, moving averages) handle
-    such series.  ``max_rows=None`` skips the check.
+    whole series in one row by design; the row-level jobs (positions, moving
+    averages) suit series too long for that.
     """
-    if max_rows is not None:
-        too_long = find_hot_keys(rows, keys, max_rows)
-        if too_long.table is not None:
-            raise ValueError(
-                f"{too_long.rows} series have more than {max_rows} rows and cannot be gathered into one value"
-            )
     item = F.struct(
         F.col(_ORDER_COL).alias("t"),
         F.col("volume").isNotNull().alias("has_volume"),
@@ -402,8 +397,9 @@ def short_series(
         rows.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.min_by(period, _ORDER_COL).alias(f"first_{period}"),
-            F.max_by(period, _ORDER_COL).alias(f"last_{period}"),
+            # Numbers aggregate by hash; the period text has six digits.
+            F.lpad(F.min(_ORDER_COL).cast("string"), 6, "0").alias(f"first_{period}"),
+            F.lpad(F.max(_ORDER_COL).cast("string"), 6, "0").alias(f"last_{period}"),
         )
         .where(F.col("n_rows") < F.lit(min_rows))
     )

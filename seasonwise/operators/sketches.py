@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(
-    df: DataFrame, group: str = "regionid", column: str = "product", rsd: float = 0.01, output: str = "approx_products"
-) -> DataFrame:
-    """Estimated number of distinct non-null ``column`` values per ``group``.
+def approx_distinct(df: DataFrame, group: str = "regionid", column: str = "product", output: str = "approx_products") -> DataFrame:
+    """Number of distinct non-null ``column`` values per ``group``, as a double.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ estimate;
-    small counts are near exact.  A group whose values are all null gets 0.
+    Groups have few distinct values next to their rows, so distinct pairs are smaller than a sketch of
+    each group in each task, and the count is exact.  A group whose values are all null gets 0.
     """
-    return df.groupBy(group).agg(F.approx_count_distinct(column, rsd=rsd).cast("double").alias(output))
+    return df.select(group, column).distinct().groupBy(group).agg(F.count(column).cast("double").alias(output))
 
 
 def approx_quantiles(

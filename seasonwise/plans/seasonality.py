@@ -246,7 +246,9 @@ GROUP BY regionid, product
 WIDE_SEASONALITY_INDEX_SQL = f"""
 WITH parsed AS (
   SELECT regionid, product, yearweek, {lenient_sql("qty")} AS q
-  FROM (SELECT DISTINCT * FROM sellout_wide)
+  FROM (SELECT DISTINCT * REPLACE (
+          CASE WHEN regexp_full_match(qty, '\\s*[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+(\\.[0-9]*)?\\s*')
+               THEN replace(qty, ',', '') ELSE qty END AS qty) FROM sellout_wide)
 ),
 totals AS (
   SELECT regionid, product, yearweek, TRY_CAST(yearweek AS INTEGER) AS t,

@@ -15,7 +15,7 @@ from seasonwise.sources import read_table
 def approx_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct products sold by each store."""
     sales = read_table(spark, data_dir, "sellout_weekly")
-    return sketches.approx_distinct(sales, "regionid", "product", rsd=0.01, output="approx_products")
+    return sketches.approx_distinct(sales, "regionid", "product", output="approx_products")
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

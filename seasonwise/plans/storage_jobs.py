@@ -74,7 +74,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store master as one CSV file with a header and read it back."""
     path = f"{work_dir(spark, 'csv_sink')}/region_mst"
     src.write_csv(read_table(spark, data_dir, "region_mst"), path, files=1)
-    return src.read_csv(spark, path)
+    return src.read_csv(spark, path, multiline=True)
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:

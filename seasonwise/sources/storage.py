@@ -4,15 +4,16 @@ Jobs that materialise intermediate tables (lineage cuts, merge logs, stream
 state) write below the session's checkpoint folder, which on a cluster is a
 shared file system every executor can reach.  The folder comes from the
 session: ``SparkContext.getCheckpointDir()`` or the ``spark.checkpoint.dir``
-setting.  Only when neither is set does the library set one itself, below the
-session's warehouse folder.
+setting.  In local mode, where all tasks share one machine, the library sets one
+itself below the session's warehouse folder if neither is set.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _spark_context(spark: SparkSession):
@@ -24,7 +25,7 @@ def _spark_context(spark: SparkSession):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one below the warehouse if none is configured.
+    """The session's checkpoint folder; in local mode one below the warehouse if none is configured.
 
     A remote session has no SparkContext to set; there the configured
     ``spark.checkpoint.dir`` is used as it is.
@@ -39,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this session")
         return configured
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -52,3 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/seasonwise/{name}-{uuid.uuid4().hex}"
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows written to ``path``; an empty table of ``schema`` if none have been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)

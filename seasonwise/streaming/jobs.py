@@ -11,7 +11,8 @@ table, not in-memory stream state, so it survives lost executors.
 
 from __future__ import annotations
 
-import hashlib
+import time
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from pyspark.sql.types import StructType
 
 from seasonwise.operators import quality, seasonality
 from seasonwise.operators.series import DEFAULT_KEYS
+from seasonwise.operators.sizing import footprint
+from seasonwise.sources.storage import read_written, work_dir
 from seasonwise.streaming import keyed_table
 
-# Bucket partitions of the series landing table and the stored index.
+# Bucket partitions of the landed series rows.
 INDEX_BUCKETS = 64
 
 
@@ -33,19 +36,21 @@ def _load_stream(spark: SparkSession, source_dir: str, schema: StructType, max_f
     return reader.parquet(source_dir)
 
 
-def batch_tag(checkpoint: str, epoch: int) -> str:
-    """The id a micro-batch writes under: the checkpoint's fingerprint and the epoch.
+def batch_tag(query_id: str, epoch: int) -> str:
+    """The id a micro-batch writes under: the query's id and the epoch.
 
-    A restart from the same checkpoint replays an epoch into the same
-    partitions (exactly once); a stream started with a new checkpoint restarts
-    epochs at 0 but can never overwrite the batches of an earlier checkpoint.
+    Spark keeps the query's id in the checkpoint.  A restart from it replays an
+    epoch into the same partitions (exactly once), however the folder's name is
+    spelled; a stream started with a new checkpoint restarts epochs at 0 but can
+    never overwrite the batches of an earlier one.
     """
-    return f"{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{epoch:012d}"
+    return f"{query_id}-{epoch:012d}"
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     def tagged(df: DataFrame, epoch: int) -> None:
-        handler(df, batch_tag(checkpoint, epoch))
+        query_id = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handler(df, batch_tag(query_id, epoch))
 
     writer = stream.writeStream.foreachBatch(tagged).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -118,44 +123,43 @@ def upsert_stream(
 # ---------------------------------------------------------------------------
 
 
-def _series_bucket(keys=DEFAULT_KEYS):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(INDEX_BUCKETS)).cast("int")
+INDEX_SCHEMA = "regionid string, product string, week string, avg_volume double, avg_ma double, avg_ratio double, version long"
 
 
-def refresh_batch(batch: DataFrame, batch_id: int | str, landing_dir: str, index_dir: str) -> None:
-    """Land one batch and recompute the index of every series bucket it touched.
+def _series_bucket(buckets: int):
+    return F.pmod(F.xxhash64(*DEFAULT_KEYS), F.lit(buckets)).cast("int")
 
-    A series lies wholly inside one bucket, so recomputing a bucket from all
-    landed rows of that bucket gives exactly the batch index for its series.
+
+def refresh_batch(
+    batch: DataFrame, batch_id: int | str, landing_dir: str, index_dir: str, buckets: int = INDEX_BUCKETS
+) -> None:
+    """Land one batch and recompute the index of the series it has rows for.
+
+    Landed rows lie in buckets of whole series, so only the touched buckets are
+    read and only the touched series are smoothed.  Their new index is written
+    under the batch's id, each series with a mark; readers take a series from
+    where it was computed last.  The same id again replaces the batch, and the
+    series it had before are recomputed too.
     """
     spark = batch.sparkSession
-    landed = batch.select("regionid", "product", "yearweek", "qty").withColumn("bucket", _series_bucket())
-    landed = landed.withColumn("batch_id", F.lit(str(batch_id))).persist()
-    try:
-        # At most INDEX_BUCKETS small values come back to the Spark driver.
-        touched = sorted(r["bucket"] for r in landed.select("bucket").distinct().collect())
-        if not touched:
-            return
-        (
-            landed.hint("rebalance", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
-            .parquet(landing_dir)
-        )
-    finally:
-        landed.unpersist()
-    rows = spark.read.parquet(landing_dir).where(F.col("bucket").isin(touched))
-    # A bucket holds the index rows of many series, so it is rebalanced like
-    # the landed rows: about one file per bucket, split when a bucket is too big.
-    index = seasonality.seasonality_index(rows).withColumn("bucket", _series_bucket())
-    (
-        index.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(index_dir)
-    )
+    folder = f"batch_id={quote(str(batch_id), safe='')}"
+    landed = batch.select("regionid", "product", "yearweek", "qty").withColumn("bucket", _series_bucket(buckets))
+    keys = [F.col(k).isNotNull() for k in DEFAULT_KEYS]
+    before = read_written(spark, f"{index_dir}/{folder}", INDEX_SCHEMA).select(*DEFAULT_KEYS)
+    touched_path = work_dir(spark, "touched-series")
+    touched = before.union(batch.select(*DEFAULT_KEYS)).where(keys[0] & keys[1]).distinct()
+    touched.withColumn("bucket", _series_bucket(buckets)).write.parquet(touched_path)
+    touched = spark.read.parquet(touched_path)
+    landed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{landing_dir}/{folder}")
+    # At most `buckets` small values come back to the Spark driver.
+    numbers = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    if not numbers:
+        return
+    touched = touched.drop("bucket")
+    side = F.broadcast(touched) if footprint(touched).broadcastable else touched
+    rows = spark.read.parquet(landing_dir).where(F.col("bucket").isin(numbers)).join(side, list(DEFAULT_KEYS), "left_semi")
+    index = seasonality.seasonality_index(rows).unionByName(touched, allowMissingColumns=True)
+    index.withColumn("version", F.lit(time.time_ns())).write.mode("overwrite").parquet(f"{index_dir}/{folder}")
 
 
 def seasonality_stream(
@@ -167,14 +171,20 @@ def seasonality_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = INDEX_BUCKETS,
 ) -> StreamingQuery:
-    """Start keeping the seasonality index at ``index_dir`` current with the load files."""
+    """Start keeping the seasonality index at ``index_dir`` current with the load files.
+
+    ``buckets`` sets how finely landed rows are parted; it must stay the same for a landing folder.
+    """
     stream = _load_stream(spark, source_dir, schema, max_files_per_trigger)
     return _start(
-        stream, lambda df, i: refresh_batch(df, i, landing_dir, index_dir), checkpoint, available_now
+        stream, lambda df, i: refresh_batch(df, i, landing_dir, index_dir, buckets), checkpoint, available_now
     )
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
-    """The stored seasonality index."""
-    return spark.read.parquet(index_dir).drop("bucket")
+    """The stored seasonality index; empty while no series is long enough."""
+    rows = read_written(spark, index_dir, INDEX_SCHEMA).drop("batch_id")
+    last = rows.groupBy(*DEFAULT_KEYS).agg(F.max("version").alias("version"))
+    return rows.where(F.col("week").isNotNull()).join(last, [*DEFAULT_KEYS, "version"]).drop("version")

@@ -1,52 +1,55 @@
-"""A stored table with one row per key, updated batch by batch, latest load winning.
+"""A stored table with one row per key, updated load by load, latest load winning.
 
 Layout below ``table_dir``:
 
-* ``log/bucket=B/batch_id=N`` holds the per-key winners of batch N.  Writing a
-  batch replaces only its own partitions, so applying the same batch id again
-  (a replay after a restart) never doubles it.
-* ``current/bucket=B`` holds the winners over the whole log.  After each
-  batch only the buckets the batch touched are recomputed from the log and
-  replaced with dynamic partition overwrite.
+* ``log/batch_id=N/part=P`` holds the per-key winners of load N.  A load owns its
+  folder, so merging the same id again replaces all of that load.
+* ``current/part=P`` holds the winners over the whole log.  After each load only
+  the parts it touches, now or before, are computed again from the log.
+
+Rows are parted by week (by default), so a weekly load recomputes the weeks it
+has rows for and no others.
 
 The winner is a maximum, which is associative, commutative and idempotent, so
-the current table does not depend on how rows were split into batches, on
-their order, or on repeats.  If a run stops between the two writes, replaying
-the batch repairs it: the log is the source of truth and the current table is
+the current table does not depend on how rows were split into loads, on their
+order, or on repeats.  If a run stops between the two writes, merging the load
+again repairs it: the log is the source of truth and the current table is
 derived from it.
 
-Each load logs only its own per-key winners, so with incremental loads the log
-holds about as many rows as the table, and recomputing the touched buckets
-costs about as much as rewriting them.
+A part that loses all its rows keeps one row with null keys, in the log and in
+the current table.  It marks the part as used, and readers skip it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonwise.operators.quality import LATEST_ORDER, SELLOUT_KEY, latest_per_key
+from seasonwise.sources.storage import read_written
 
-# Number of bucket partitions of the log and the current table.
-DEFAULT_BUCKETS = 64
+SELLOUT_SCHEMA = (
+    "regionid string, product string, yearweek string, productgroup string, qty decimal(38,10), loaded_at timestamp_ntz"
+)
 
 
-def _bucket(columns: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+def _part(columns: Sequence[str]) -> Column:
+    # The letter keeps the value text when Spark reads it back from the folder name.
+    return F.concat(F.lit("p"), F.concat_ws("_", *columns))
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    # Rebalancing on the partition columns gives about one file per bucket at a
-    # sensible size, and adaptive execution splits a bucket too large for one task.
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def _parts(df: DataFrame) -> list[str]:
+    """The parts of a written load: as many values as periods, not rows."""
+    return sorted(r["part"] for r in df.select("part").distinct().collect())
+
+
+def _with_marks(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """``rows`` and a row with null keys for each of ``parts``."""
+    marks = rows.sparkSession.createDataFrame([(p,) for p in parts], "part string")
+    return rows.unionByName(marks, allowMissingColumns=True)
 
 
 def merge_batch(
@@ -55,39 +58,46 @@ def merge_batch(
     table_dir: str,
     keys: Sequence[str] = SELLOUT_KEY,
     order: Sequence[str] = LATEST_ORDER,
-    bucket_by: Sequence[str] = ("yearweek",),
-    buckets: int = DEFAULT_BUCKETS,
+    part_by: Sequence[str] = ("yearweek",),
 ) -> None:
-    """Merge ``batch`` into the table at ``table_dir`` as batch ``batch_id``.
+    """Merge ``batch`` into the table at ``table_dir`` as load ``batch_id``.
 
-    ``batch_id`` names the load: merging the same id again replaces that
-    load's contribution (a replay), so ids must be unique per distinct load.
-    Rows with a null key are left out.  Bucketing on the period by default
-    keeps a weekly load, which mostly touches recent weeks, to a few buckets.
+    Merging the same id again replaces that load, also where the new one is smaller, so ids must be
+    unique per distinct load.  Rows with a null key are left out.  ``part_by`` names key columns
+    with few values.
     """
     spark = batch.sparkSession
     base = table_dir.rstrip("/")
-    winners = latest_per_key(batch, keys, order).withColumn("bucket", _bucket(bucket_by, buckets))
-    winners = winners.withColumn("batch_id", F.lit(str(batch_id))).persist()
-    try:
-        # At most `buckets` small values come back to the Spark driver.
-        touched = sorted(r["bucket"] for r in winners.select("bucket").distinct().collect())
-        if not touched:
-            return
-        _overwrite_partitions(winners, f"{base}/log", ["bucket", "batch_id"])
-    finally:
-        winners.unpersist()
-    # Grouping on (bucket, keys) spreads even a bucket that holds most rows
-    # over many tasks before the write rebalances the result into files.
-    log = spark.read.parquet(f"{base}/log").where(F.col("bucket").isin(touched)).drop("batch_id")
-    current = latest_per_key(log, ["bucket", *keys], order)
-    ordered = [*keys, *[c for c in batch.columns if c not in keys]]
-    _overwrite_partitions(current.select(*ordered, "bucket"), f"{base}/current", ["bucket"])
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: one row per key (key columns first), without the bucket column."""
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/current").drop("bucket")
+    own = f"{base}/log/batch_id={quote(str(batch_id), safe='')}"
+    before = _parts(read_written(spark, own, "part string"))
+    winners = _with_marks(latest_per_key(batch, keys, order).withColumn("part", _part(part_by)), before)
+    # Rebalancing gives about one file per part at a sensible size, and adaptive
+    # execution splits a part too large for one task.
+    winners.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(own)
+    touched = _parts(read_written(spark, own, "part string"))
+    if not touched:
+        return
+    log = spark.read.parquet(f"{base}/log").where(F.col("part").isin(touched)).drop("batch_id")
+    current = latest_per_key(log, ["part", *keys], order)
+    ordered = [*keys, *[c for c in batch.columns if c not in keys], "part"]
+    (
+        _with_marks(current.select(*ordered), touched)
+        .hint("rebalance", "part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(f"{base}/current")
+    )
+
+
+def read_current(
+    spark: SparkSession, table_dir: str, keys: Sequence[str] = SELLOUT_KEY, schema: str = SELLOUT_SCHEMA
+) -> DataFrame:
+    """The current table: one row per key, key columns first.  Before the first row it is empty, with ``schema``."""
+    rows = read_written(spark, f"{table_dir.rstrip('/')}/current", schema).drop("part")
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
 
 
 def merge_batches(batches: Sequence[DataFrame], table_dir: str, load_name: str, **options) -> None:

@@ -96,17 +96,17 @@ def test_discount_form(spark):
 
 def test_prefix_keeps_text_exactly(spark):
     # Product names made up for the test.
-    df = spark.createDataFrame([("P1", "새우깡"), ("P2", " Tail "), ("P3", None)], "productid string, productname string")
-    assert values(pricing.prefix_labels(df), "label") == ["SKU_새우깡", "SKU_ Tail ", None]
+    df = spark.createDataFrame([("P1", "유리컵"), ("P2", " Tail "), ("P3", None)], "productid string, productname string")
+    assert values(pricing.prefix_labels(df), "label") == ["SKU_유리컵", "SKU_ Tail ", None]
 
 
 def test_reconcile_gives_leftover_to_first_item(spark):
     df = spark.createDataFrame(
-        [("S", "a", 15.125222), ("S", "b", 15.147218), ("S", "c", 69.72756)],
+        [("S", "a", 20.114), ("S", "b", 30.124), ("S", "c", 49.762)],
         "regionid string, product string, qty double",
     )
     got = {r["product"]: r["share_2dp"] for r in pricing.reconcile_shares(df).collect()}
-    assert got == {"a": 15.12, "b": 15.15, "c": 69.73}
+    assert got == {"a": 20.12, "b": 30.12, "c": 49.76}
 
 
 def test_reconcile_units_sum_exactly(spark):
@@ -145,8 +145,8 @@ def test_malformed_periods_can_fail_the_job(spark):
 
 def test_reconcile_with_caller_order(spark):
     df = spark.createDataFrame(
-        [("S", "a", 15.125222, 3), ("S", "b", 15.147218, 1), ("S", "c", 69.72756, 2)],
+        [("S", "a", 20.114, 3), ("S", "b", 30.124, 1), ("S", "c", 49.762, 2)],
         "regionid string, product string, qty double, rank int",
     )
     got = {r["product"]: r["share_2dp"] for r in pricing.reconcile_shares(df, order=["rank"]).collect()}
-    assert got == {"a": 15.13, "b": 15.14, "c": 69.73}
+    assert got == {"a": 20.11, "b": 30.13, "c": 49.76}

@@ -83,8 +83,8 @@ def test_keyed_table_independent_of_batches_and_replays(spark, tmp_dir, split):
         part = rows[start : start + size]
         start += size
         batches.append(spark.createDataFrame([r[:-1] for r in part], SCHEMA))
-    keyed_table.merge_batches(batches, tmp_dir, load_name="load", buckets=4)
-    keyed_table.merge_batch(batches[0], "load-0", tmp_dir, buckets=4)  # replayed batch
+    keyed_table.merge_batches(batches, tmp_dir, load_name="load")
+    keyed_table.merge_batch(batches[0], "load-0", tmp_dir)  # replayed batch
     assert winners(keyed_table.read_current(spark, tmp_dir)) == winners(quality.latest_per_key(loads(spark)))
 
 
@@ -113,11 +113,11 @@ def test_ingest_stream_survives_a_restart(spark, tmp_dir):
 
 
 def test_new_checkpoint_never_overwrites_earlier_batches(spark, tmp_dir):
-    assert jobs.batch_tag("/ckpt/a", 0) != jobs.batch_tag("/ckpt/b", 0)
-    assert jobs.batch_tag("/ckpt/a", 3) == jobs.batch_tag("/ckpt/a", 3)
+    assert jobs.batch_tag("query-a", 0) != jobs.batch_tag("query-b", 0)
+    assert jobs.batch_tag("query-a", 3) == jobs.batch_tag("query-a", 3)
     rows = loads(spark)
-    jobs.ingest_batch(rows, jobs.batch_tag("/ckpt/a", 0), tmp_dir)
-    jobs.ingest_batch(rows, jobs.batch_tag("/ckpt/b", 0), tmp_dir)
+    jobs.ingest_batch(rows, jobs.batch_tag("query-a", 0), tmp_dir)
+    jobs.ingest_batch(rows, jobs.batch_tag("query-b", 0), tmp_dir)
     assert jobs.read_landed(spark, tmp_dir).count() == 2 * rows.count()
 
 

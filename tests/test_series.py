@@ -214,14 +214,16 @@ def test_export_rows_count_copies_once_and_skip_non_finite(spark):
     wide = spark.createDataFrame(rows, "idx long, regionid string, product string, yearweek string, qty string")
     totals = seasonality.group_week_totals(seasonality.export_rows(wide), ("regionid", "product"))
     got = {r["yearweek"]: r["volume"] for r in totals.collect()}
-    assert got == {"201601": 7.5, "201602": None, "201603": None}
+    assert got == {"201601": 7.5, "201602": 1012.0, "201603": None}
 
 
-def test_group_series_refuses_series_too_long_to_gather(spark):
-    rows = series.series_rows(weekly(spark, list(range(30))), max_week=None, cap=None)
-    assert series.group_series(rows, max_rows=30).count() == 1
-    with pytest.raises(ValueError, match="cannot be gathered"):
-        series.group_series(rows, max_rows=29)
+def test_group_series_gathers_a_series_of_any_length(spark):
+    n = 60_000
+    rows = spark.range(n).select(
+        F.lit("A01").alias("regionid"), F.lit("P1").alias("product"), F.lit("201601").alias("yearweek"), F.col("id").cast("double").alias("qty")
+    )
+    got = series.group_series(series.series_rows(rows)).select(F.size("series"), F.col("series")[n - 1]["volume"]).collect()
+    assert [tuple(r) for r in got] == [(n, n - 1.0)]
 
 
 def test_ids_with_the_key_separator_stay_whole(spark):
