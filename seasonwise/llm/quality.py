@@ -162,7 +162,10 @@ def _labelled(documents: DataFrame, labels: DataFrame, doc_id: str, text: str, l
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     found = texts.join(F.broadcast(chosen), "id").select("good", _measured("text").alias("x")).limit(rows).collect()
     x = np.array([r["x"] for r in found], dtype="float64").reshape(len(found), len(MEASURES))
-    return x, np.array([r["good"] for r in found], dtype=bool)
+    good = np.array([r["good"] for r in found], dtype=bool)
+    # Rows arrive in any order; a fixed one makes the drawn pairs, and so the weights, the same in every run.
+    order = np.lexsort((good, *x.T))
+    return x[order], good[order]
 
 
 def score_documents(

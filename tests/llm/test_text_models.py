@@ -89,3 +89,12 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
     few = table.where("vec_id < 3")
     assert neighbours.nearest(few, few).groupBy("query_id").count().where("count = 2").count() == 3
+
+
+def test_quality_weights_do_not_depend_on_the_order_of_rows(spark):
+    # Made-up texts: plain sentences are good, shouted repeats are bad.
+    texts = [f"The {i} lamps stand near a door." if i % 2 else "BUY " * (i % 7 + 2) + "!!" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    first, second = (quality.score_documents(d, labels)[1] for d in (docs.coalesce(1), docs.repartition(7, "text")))
+    assert first.weights == second.weights
