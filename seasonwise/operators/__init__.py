@@ -9,6 +9,9 @@ domain's usual values as defaults.
 * ``enrich``: master-data joins with measured broadcasts
 * ``series``: series rows, positions and centred moving averages (with the hot-series path)
 * ``seasonality``: ratios, the weekly index, group and wide-export indices, weekly profiles
+* ``forecast``: the weeks ahead from the latest level and the seasonality
+* ``history``: versions of restated figures, weeks missing inside series
+* ``performance``: revenue, target attainment, promotion effect
 * ``pricing``: uplift, discounts, labels, half-up rounding, share reconciliation
 * ``sketches``: approximate distinct counts and quantiles
 * ``quality``: validation, de-duplication, latest-wins selection

@@ -39,6 +39,27 @@ def rejection_reason(
     )
 
 
+def malformed_series(df: DataFrame, keys: Sequence[str] = ("regionid", "product"), period: str = "yearweek") -> DataFrame:
+    """Series with rows whose period is not six digits: ``bad_rows`` and the first time one was loaded.
+
+    A null key is a series of its own.
+    """
+    bad = df.where(~is_six_digits(period))
+    return bad.groupBy(*keys).agg(F.count(F.lit(1)).alias("bad_rows"), F.min("loaded_at").alias("first_loaded_at"))
+
+
+def require_periods(df: DataFrame, period: str = "yearweek") -> DataFrame:
+    """``df`` itself, after a check of every row; raises ``ValueError`` if any period is not six digits.
+
+    The check runs at once and reads the period column alone, so a strict job fails before it writes
+    anything.
+    """
+    bad = df.where(~is_six_digits(period)).agg(F.count(F.lit(1)).alias("rows"), F.min(period).alias("example")).first()
+    if bad["rows"]:
+        raise ValueError(f"{bad['rows']} rows with a malformed {period}, such as {bad['example']!r}")
+    return df
+
+
 def validate_rows(df: DataFrame, reason: str = "reason") -> DataFrame:
     """Every input row with its rejection reason (null for valid rows)."""
     return df.withColumn(reason, rejection_reason())

@@ -1,15 +1,17 @@
 """Seasonality jobs over the weekly sell-out table of a data folder.
 
 Each function takes a Spark session and the folder holding the tables and
-returns the result DataFrame without running it.  The SQL constants state the
-same results for DuckDB over the raw tables and serve as test references.
+returns the result DataFrame without running it.  Rows whose ``yearweek`` is not six
+digits are left out; with ``strict=True`` a job fails on them before it starts.
+The SQL constants state the same results for DuckDB over the raw tables and serve
+as test references.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import enrich, seasonality, series
+from seasonwise.operators import enrich, forecast, performance, quality, seasonality, series
 from seasonwise.plans._sql import lenient_sql
 from seasonwise.sources import read_table
 
@@ -151,23 +153,24 @@ GROUP BY regionid, productgroup, week
 """
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sellout_weekly")
+def _sales(spark: SparkSession, data_dir: str, strict: bool = False, table: str = "sellout_weekly") -> DataFrame:
+    sales = read_table(spark, data_dir, table)
+    return quality.require_periods(sales) if strict else sales
 
 
-def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_index(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Seasonality index of every store and product, per week of year."""
-    return seasonality.seasonality_index(_sales(spark, data_dir))
+    return seasonality.seasonality_index(_sales(spark, data_dir, strict))
 
 
-def seasonal_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_ratio(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each clean weekly row with its 17-row centred moving average and ratio."""
-    return seasonality.seasonal_ratio(_sales(spark, data_dir))
+    return seasonality.seasonal_ratio(_sales(spark, data_dir, strict))
 
 
-def seasonality_named(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_named(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Seasonality index with product and store names added for reporting."""
-    index = seasonality.seasonality_index(_sales(spark, data_dir))
+    index = seasonality.seasonality_index(_sales(spark, data_dir, strict))
     products = read_table(spark, data_dir, "product_mst")
     regions = read_table(spark, data_dir, "region_mst")
     small_products, small_regions = enrich.broadcast_decisions(
@@ -185,51 +188,51 @@ def seasonality_named(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seasonality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_by_group(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Seasonality index of weekly totals per store and product group."""
-    return seasonality.seasonality_by_group(_sales(spark, data_dir))
+    return seasonality.seasonality_by_group(_sales(spark, data_dir, strict))
 
 
-def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_profile(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Mean weekly quantity per store, product and week of year, across years."""
-    return seasonality.weekly_profile(_sales(spark, data_dir))
+    return seasonality.weekly_profile(_sales(spark, data_dir, strict))
 
 
-def series_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_position(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each store-product's clean weekly rows numbered from 0 in week order."""
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir, strict)
     positions = series.series_position(series.series_rows(sales), hot_keys=series.find_hot_keys(sales))
     return positions.select("regionid", "product", "yearweek", "volume", "pos")
 
 
-def moving_average_odd(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_odd(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """17-row centred moving average at positions with a full window."""
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir, strict)
     return series.moving_average_full(series.series_rows(sales), 17, hot_keys=series.find_hot_keys(sales))
 
 
-def moving_average_even(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_even(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Centred 2 x 52 moving average at positions with a full window."""
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir, strict)
     return series.moving_average_full(series.series_rows(sales), 52, hot_keys=series.find_hot_keys(sales))
 
 
-def moving_average_padded(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_padded(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """17-row centred moving average at every position, shortened at the ends."""
-    sales = _sales(spark, data_dir)
+    sales = _sales(spark, data_dir, strict)
     smoothed = series.moving_average_padded(series.series_rows(sales), 17, hot_keys=series.find_hot_keys(sales))
     return smoothed.select("regionid", "product", "yearweek", "pos", "volume", "ma")
 
 
-def group_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_series(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each store-product's weekly rows gathered into one ordered list of (yearweek, volume)."""
-    rows = series.series_rows(_sales(spark, data_dir), max_week=None, cap=None)
+    rows = series.series_rows(_sales(spark, data_dir, strict), max_week=None, cap=None)
     return series.group_series(rows)
 
 
-def short_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_series_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store-product series too short for the 17-row moving average."""
-    rows = series.series_rows(_sales(spark, data_dir), cap=None)
+    rows = series.series_rows(_sales(spark, data_dir, strict), cap=None)
     return series.short_series(rows, min_rows=17)
 
 
@@ -273,6 +276,69 @@ GROUP BY regionid, product, week
 """
 
 
-def wide_seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_seasonality_index(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Seasonality index per store and product from the wide export's weekly totals."""
-    return seasonality.wide_seasonality_index(read_table(spark, data_dir, "sellout_wide"))
+    return seasonality.wide_seasonality_index(_sales(spark, data_dir, strict, "sellout_wide"))
+
+
+DEMAND_FORECAST_SQL = f"""{_PADDED_SQL},
+seasons AS (
+  SELECT regionid, product, week, avg(ratio) AS season FROM ratios GROUP BY regionid, product, week
+),
+ends AS (
+  SELECT regionid, product, ma, t // 100 * 52 + t % 100 AS ended FROM ratios WHERE pos = n - 1
+),
+ahead AS (
+  SELECT regionid, product, ma, ended + k AS number FROM ends, range(52) AS weeks(k)
+),
+named AS (
+  SELECT regionid, product, ma, printf('%04d%02d', number // 52, number % 52 + 1) AS yearweek FROM ahead
+)
+SELECT a.regionid, a.product, a.yearweek, a.ma * coalesce(s.season, 1.0) AS forecast
+FROM named a LEFT JOIN seasons s
+  ON s.regionid = a.regionid AND s.product = a.product AND s.week = substr(a.yearweek, 5, 2)
+"""
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The next 52 weeks of every store and product: latest average times the seasonality of the week."""
+    return forecast.demand_forecast(_sales(spark, data_dir, strict))
+
+
+PROMOTION_EFFECT_SQL = """
+WITH totals AS (
+  SELECT productgroup, yearweek, CAST(sum(least(qty, 700000)) FILTER (qty IS NOT NULL) AS DOUBLE) AS volume
+  FROM sellout_weekly
+  WHERE productgroup IS NOT NULL AND regexp_full_match(yearweek, '[0-9]{6}')
+    AND TRY_CAST(substr(yearweek, 5, 2) AS INTEGER) <= 52
+  GROUP BY productgroup, yearweek
+),
+smooth AS (
+  SELECT *, avg(volume) OVER (PARTITION BY productgroup ORDER BY yearweek ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING) AS ma,
+         count(*) OVER (PARTITION BY productgroup) AS n
+  FROM totals
+),
+plans AS (
+  SELECT productgroup, yearweek,
+         CASE WHEN bool_or(promotion_ratio > 0) THEN 'promoted' WHEN count(promotion_ratio) = 0 THEN 'unknown' ELSE 'no' END AS state
+  FROM promo_week GROUP BY productgroup, yearweek
+),
+ratios AS (
+  SELECT s.productgroup, substr(s.yearweek, 5, 2) AS week, coalesce(p.state, 'no') AS state,
+         CASE WHEN ma = 0 THEN 1.0 ELSE volume / ma END AS ratio
+  FROM smooth s LEFT JOIN plans p ON p.productgroup = s.productgroup AND p.yearweek = s.yearweek
+  WHERE n >= 17
+),
+based AS (
+  SELECT *, avg(ratio) FILTER (state = 'no') OVER (PARTITION BY productgroup, week) AS baseline FROM ratios
+)
+SELECT productgroup,
+       count(ratio) FILTER (state = 'promoted' AND baseline > 0) AS promo_weeks,
+       avg(ratio / baseline) FILTER (state = 'promoted' AND baseline > 0) AS uplift
+FROM based GROUP BY productgroup
+"""
+
+
+def promotion_effect(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """How many times its usual seasonal level each product group sells in promoted weeks."""
+    return performance.promotion_effect(_sales(spark, data_dir, strict), read_table(spark, data_dir, "promo_week"))

@@ -131,7 +131,12 @@ def _series_bucket(buckets: int):
 
 
 def refresh_batch(
-    batch: DataFrame, batch_id: int | str, landing_dir: str, index_dir: str, buckets: int = INDEX_BUCKETS
+    batch: DataFrame,
+    batch_id: int | str,
+    landing_dir: str,
+    index_dir: str,
+    buckets: int = INDEX_BUCKETS,
+    strict: bool = False,
 ) -> None:
     """Land one batch and recompute the index of the series it has rows for.
 
@@ -139,9 +144,12 @@ def refresh_batch(
     read and only the touched series are smoothed.  Their new index is written
     under the batch's id, each series with a mark; readers take a series from
     where it was computed last.  The same id again replaces the batch, and the
-    series it had before are recomputed too.
+    series it had before are recomputed too.  With ``strict``, a batch with a malformed week fails
+    before any of it lands.
     """
     spark = batch.sparkSession
+    if strict:
+        quality.require_periods(batch)
     folder = f"batch_id={quote(str(batch_id), safe='')}"
     landed = batch.select("regionid", "product", "yearweek", "qty").withColumn("bucket", _series_bucket(buckets))
     keys = [F.col(k).isNotNull() for k in DEFAULT_KEYS]
@@ -172,14 +180,16 @@ def seasonality_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     buckets: int = INDEX_BUCKETS,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Start keeping the seasonality index at ``index_dir`` current with the load files.
 
     ``buckets`` sets how finely landed rows are parted; it must stay the same for a landing folder.
+    ``strict`` stops the stream at a malformed week.
     """
     stream = _load_stream(spark, source_dir, schema, max_files_per_trigger)
     return _start(
-        stream, lambda df, i: refresh_batch(df, i, landing_dir, index_dir, buckets), checkpoint, available_now
+        stream, lambda df, i: refresh_batch(df, i, landing_dir, index_dir, buckets, strict), checkpoint, available_now
     )
 
 

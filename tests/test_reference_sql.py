@@ -11,10 +11,10 @@ import pytest
 
 from seasonwise.operators import seasonality as seasonality_ops
 from seasonwise.operators import series
-from seasonwise.plans import cleaning, enrichment, pricing, seasonality, storage_jobs
+from seasonwise.plans import cleaning, enrichment, pricing, reports, seasonality, storage_jobs
 from tests.compare import assert_same_rows, duckdb_over
 
-MODULES = [seasonality, cleaning, enrichment, pricing, storage_jobs]
+MODULES = [seasonality, cleaning, enrichment, pricing, reports, storage_jobs]
 
 CASES = [
     (module, name.removesuffix("_SQL").lower())
