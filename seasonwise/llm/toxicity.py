@@ -82,13 +82,13 @@ def fit_weights(
         return at, np.array([c for x in lists for c in x], dtype=np.int64)
 
     (row, col), (twin_row, twin_col) = flat(rows), flat(twins)
-    rate = (toxic.sum() + 0.5) / (n + 1.0)
-    weights[-1] = np.log(rate / (1 - rate))
+    # Toxic texts are rare; both labels weigh the same in all, so that 0.5 lies midway between them.
+    share = np.where(toxic == 1, max(1.0, toxic.sum()), max(1.0, n - toxic.sum())) * 2.0 / n
     mean, spread = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         score = np.bincount(row, weights[col], n)
         gap = score - np.bincount(twin_row, weights[twin_col], n)
-        miss = 1.0 / (1.0 + np.exp(-np.clip(score + weights[-1], -30, 30))) - toxic
+        miss = (1.0 / (1.0 + np.exp(-np.clip(score + weights[-1], -30, 30))) - toxic) / share
         pull = 2.0 * fairness * gap
         slope = np.append(np.bincount(col, (miss + pull)[row], size) - np.bincount(twin_col, pull[twin_row], size), miss.sum()) / n
         slope[:-1] += ridge * weights[:-1]
