@@ -52,12 +52,16 @@ def net_revenue(sales: DataFrame, prices: DataFrame) -> DataFrame:
         & (F.col("_until").isNull() | (F.col("yearweek") < F.col("_until")))
     )
     unpriced = F.when(F.col("_unit_price").isNull(), F.col("qty"))
+    # Decimals add up to the same in any order; amounts that are none (NaN, infinity) are added as they are.
+    amount = F.col("qty").cast("double") * F.col("_unit_price")
+    exact = amount.try_cast(_UNITS)
+    revenue = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(exact.isNull(), amount)), F.lit(0.0))
     nothing = F.lit(0).cast(_UNITS)
     return (
         current.join(periods, in_force, "left")
         .groupBy("regionid", "yearweek")
         .agg(
-            F.coalesce(F.sum(F.col("qty").cast("double") * F.col("_unit_price")), F.lit(0.0)).alias("revenue"),
+            revenue.alias("revenue"),
             F.coalesce(F.sum("qty"), nothing).cast(_UNITS).alias("units"),
             F.coalesce(F.sum(unpriced), nothing).cast(_UNITS).alias("unpriced_units"),
         )

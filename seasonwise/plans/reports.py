@@ -20,7 +20,7 @@ priced AS (
   FROM current s ASOF LEFT JOIN prices p ON s.product = p.productid AND s.yearweek >= p.yearweek
 )
 SELECT regionid, yearweek,
-       coalesce(sum(CAST(qty AS DOUBLE) * unit_price), 0.0) AS revenue,
+       coalesce(CAST(sum(CAST(CAST(qty AS DOUBLE) * unit_price AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS revenue,
        coalesce(sum(qty), 0) AS units,
        coalesce(sum(qty) FILTER (unit_price IS NULL), 0) AS unpriced_units
 FROM priced GROUP BY regionid, yearweek
