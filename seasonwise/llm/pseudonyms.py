@@ -9,7 +9,7 @@ Numbers must pass their own validity check before they are touched, and the
 pseudonym passes it too:
 
 * payment cards: 13 to 19 digits with a right Luhn digit; the first digit stays;
-* IBANs: right check digits modulo 97; country and letters stay;
+* IBANs: the length of their country and right check digits modulo 97; country and letters stay;
 * social security numbers ``AAA-GG-SSSS`` of the ranges in use;
 * IPv4 addresses with four parts of at most 255;
 * telephone numbers, ``+`` and a country code or ``NNN-NNN-NNNN``; the country code stays;
@@ -34,7 +34,32 @@ ROUNDS = 8
 
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _SECRET = r"(?i:token|secret|password|passwd|api[_-]?key)(?:\s*[=:]\s*)[\"']?[0-9a-fA-F]{16,64}(?![0-9A-Za-z])"
-_IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])"
+# Countries by the length of their IBANs, so that a match ends with the account and not in the words after it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = (
+    r"(?<![0-9A-Za-z])(?=[A-Z]{2}[0-9]{2})(?:"
+    + "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items())
+    + r")(?![0-9A-Za-z])"
+)
 _IP = r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])"
 _DATE = (
     r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
@@ -50,7 +75,8 @@ _PHONE = (
 _CARD = (
     r"(?<![0-9A-Za-z-])(?:[0-9]{13,19}|[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))(?![0-9A-Za-z])"
 )
-_ANY = "|".join([_EMAIL, _SECRET, _IBAN, _IP, _DATE, _SSN, _CARD, _PHONE])
+_NUMBERS = "|".join([_IP, _DATE, _SSN, _CARD, _PHONE])
+_ANY = "|".join([_EMAIL, _SECRET, _IBAN, _NUMBERS])
 
 # Marks around the values found; texts that hold these characters are escaped first.
 _MARK, _ESCAPE = "\x01", "\x02"
@@ -146,6 +172,10 @@ def _mod97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), step)
 
 
+def _is_iban(value: Column) -> Column:
+    return _mod97(F.replace(value, F.lit(" "), F.lit(""))) == 1
+
+
 def _iban(value: Column, key: Column) -> Column:
     def swap(account: Column) -> Column:
         inner = F.substring(account, F.lit(5), F.char_length(account))
@@ -278,12 +308,20 @@ def pseudonym(value: Column, key: Column) -> Column:
 
 def _pieces(text: Column, key: Column) -> Column:
     """``text`` as a list of (old, new) pieces: the stretches between values, and the values."""
-    marked = F.split(F.regexp_replace(text, _ANY, f"{_MARK}$0{_MARK}"), _MARK)
 
-    def piece(p: Column, i: Column) -> Column:
-        return F.struct(p.alias("old"), F.when(i % 2 == 1, pseudonym(p, key)).otherwise(p).alias("new"))
+    def cut(t: Column, pattern: str) -> Column:
+        marked = F.split(F.regexp_replace(t, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+        return F.transform(marked, lambda p, i: F.struct(p.alias("old"), (i % 2 == 1).alias("found")))
+
+    def cut_again(p: Column) -> Column:
+        # What only looks like an IBAN may hold a number of another kind.
+        mistaken = p["found"] & p["old"].rlike(f"^(?:{_IBAN})$") & ~_is_iban(p["old"])
+        return F.when(mistaken, cut(p["old"], _NUMBERS)).otherwise(F.array(p))
+
+    def piece(p: Column) -> Column:
+        return F.struct(p["old"], F.when(p["found"], pseudonym(p["old"], key)).otherwise(p["old"]).alias("new"))
 
-    return F.transform(marked, piece)
+    return F.transform(F.flatten(F.transform(cut(text, _ANY), cut_again)), piece)
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:

@@ -76,6 +76,33 @@ def test_neighbouring_numbers_are_told_apart(spark):
     assert b[1:4] == c[:3] and b[4] == "2020"
 
 
+def test_accounts_of_every_length_end_where_their_country_says(spark):
+    # Specimen accounts from the banks' own guides; none belongs to anybody.
+    accounts = [
+        "AT61 1904 3002 3457 3201",
+        "BE68 5390 0754 7034",
+        "CZ65 0800 0000 1920 0014 5399",
+        "ES91 2100 0418 4502 0005 1332",
+        "HU42 1177 3016 1111 1018 0000 0000",
+        "NO93 8601 1117 947",
+        "PL61 1090 1014 0000 0712 1981 2874",
+        "RO49 AAAA 1B31 0075 9384 0000",
+        "SE45 5000 0000 0583 9825 7466",
+    ]
+    tails = ["", " BIC CAIXESBB", " 12", " ABC 4111111111111111"]
+    found = replaced(spark, [a + t for a in accounts for t in tails])
+    for i, account in enumerate(accounts):
+        alone, *followed = found[i * len(tails) : (i + 1) * len(tails)]
+        assert alone != account and alone[:2] == account[:2] and len(alone) == len(account)
+        assert followed[:2] == [alone + t for t in tails[1:3]]
+        assert followed[2].startswith(alone + " ABC 4") and "4111111111111111" not in followed[2]
+
+
+def test_a_card_after_a_code_like_an_account_is_found(spark):
+    card, after_code = replaced(spark, ["4111 1111 1111 1111", "AT12 4111 1111 1111 1111"])
+    assert after_code == f"AT12 {card}" and card != "4111 1111 1111 1111"
+
+
 def test_pseudonym_count_replaces_a_column_of_its_name(spark):
     docs = spark.createDataFrame([("4111111111111111 10.0.0.1", "x")], "text string, n string")
     row = pseudonyms.pseudonymise(docs, "k", count="n").first()
