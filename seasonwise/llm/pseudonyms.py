@@ -14,7 +14,7 @@ pseudonym passes it too:
 * IPv4 addresses with four parts of at most 255;
 * telephone numbers, ``+`` and a country code or ``NNN-NNN-NNNN``; the country code stays;
 * calendar dates ``YYYY-MM-DD``, ``YYYY/MM/DD``, ``DD.MM.YYYY`` and ``MM/DD/YYYY``
-  (read as ``DD/MM/YYYY`` where the first part is over 12); the century stays.
+  (read as ``DD/MM/YYYY`` where the first part is over 12); the century stays, and so does a time after ``T``.
 
 Two kinds are no numbers and get a keyed hash of the same length instead of a
 permutation: the name part of e-mail addresses, and the hexadecimal value
@@ -63,13 +63,45 @@ _IBAN = (
 _IP = r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])"
 _DATE = (
     r"(?<![0-9A-Za-z/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
-    r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9A-Za-z/-])"
+    r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?:(?=T[0-9]{2})|(?![0-9A-Za-z/-]))"
 )
 _SSN = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
-# A number with blanks must not swallow the number after it: equal values would no longer be equal.
+# Country codes by the counts of digits their telephone numbers have after the code, in the order tried.
+_PHONE_COUNTRIES = {
+    (7,): "220 248 297 354 501 592 597 673 679 960",
+    (8,): "45 47 53 65 216 228 232 266 268 356 357 370 371 373 374 382 389 502 503 504 505 506 591 598 852 853 965 968 973 974 993",
+    (9,): "27 31 33 34 40 41 48 56 61 93 94 212 218 221 233 237 243 244 250 251 254 255 256 260 263 351 375 380 420 421 595 992 994 995 996 998",
+    (10,): "7 30 44 52 57 58 90 91 98 225 234 880 964",
+    (7, 8): "230 372 507 961",
+    (8, 9): "32 36 46 51 64 66 213 353 355 359 377 381 385 386 387 593 855 886 962 963 966 967 971 972",
+    (9, 10): "20 39 60 63 81 82 84 92",
+    (10, 11): "54 55 86",
+    (9, 8, 6): "352",
+    (9, 10, 8, 7): "358",
+    (10, 11, 9, 8, 7): "43 49",
+    (11, 12, 10, 9): "62",
+}
+_COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
+
+def _phone_digits(count: str) -> str:
+    """A telephone number after its country code; a 0 dialled only at home may come first."""
+    return rf"(?:[ .-]?(?:\(0\)|0))?(?:(?:[ ./-]?\(?|\)[ ./-]?)[0-9]){{{count}}}(?![0-9A-Za-z])"
+
+
+def _phone_abroad() -> str:
+    """Numbers with a country code.
+
+    A number must not swallow the one after it, or equal values would no longer be equal: it ends at a count of
+    digits usual in its country.  Only numbers of other lengths go on to the 15 digits that any may have.
+    """
+    usual = [rf"\+(?:{codes.replace(' ', '|')}){_phone_digits(str(n))}" for counts, codes in _PHONE_COUNTRIES.items() for n in counts]
+    return "|".join([*usual, rf"\+[2-9][0-9]{_phone_digits('6,13')}"])
+
+
 _PHONE = (
     r"(?<![0-9A-Za-z+])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])"
-    r"|(?<![0-9A-Za-z+])\+(?!1)[0-9]{2,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,4}(?![0-9A-Za-z])"
+    rf"|(?<![0-9A-Za-z+])(?=\+[2-9])(?:{_phone_abroad()})"
     r"|(?<![0-9A-Za-z+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])"
 )
 _CARD = (
@@ -222,14 +254,12 @@ def _ssn(value: Column, key: Column) -> Column:
 
 
 def _phone(value: Column, key: Column) -> Column:
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
+    # The "(0)" dialled only at home is no part of the number: with and without it the pseudonym is the same.
+    code = F.regexp_extract(value, rf"^{_COUNTRY_CODE}(?:[ .-]?\(0\))?", 0)
 
     def swap(c: Column) -> Column:
         rest = F.substring(value, F.char_length(c) + 1, F.char_length(value))
-        digits = _only_digits(rest)
-        return F.when(
-            F.char_length(_only_digits(value)).between(8, 15), F.concat(c, _refill(rest, _permute_digits(digits, key, "phone")))
-        ).otherwise(value)
+        return F.concat(c, _refill(rest, _permute_digits(_only_digits(rest), key, "phone")))
 
     return let(code, swap)
 

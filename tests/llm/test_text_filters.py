@@ -98,6 +98,30 @@ def test_accounts_of_every_length_end_where_their_country_says(spark):
         assert followed[2].startswith(alone + " ABC 4") and "4111111111111111" not in followed[2]
 
 
+def test_telephone_numbers_of_many_countries_end_with_their_last_digit(spark):
+    # Made-up numbers in the usual spellings of their countries.
+    numbers = ["+33 1 23 45 67 89", "+61 2 9876 5432", "+44 (0)20 7946 0958", "+7 495 123-45-67", "+49 30 901820", "+354 555 1234"]
+    tails = ["", " 2024", ", 12"]
+    found = replaced(spark, [n + t for n in numbers for t in tails])
+    for i, number in enumerate(numbers):
+        alone, *followed = found[i * len(tails) : (i + 1) * len(tails)]
+        assert alone != number and re.sub("[0-9]", "0", alone) == re.sub("[0-9]", "0", number)
+        assert alone.split(" ")[0] == number.split(" ")[0] and followed == [alone + t for t in tails[1:]]
+
+
+def test_spellings_of_a_telephone_number_share_a_pseudonym(spark):
+    # A made-up number; the last text has another number behind it.
+    texts = ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+44 20 7946 0958 12"]
+    plain, joined, home, followed = replaced(spark, texts)
+    assert plain != texts[0] and joined == plain.replace(" ", "")
+    assert home == plain.replace("+44 ", "+44 (0)") and followed == f"{plain} 12"
+
+
+def test_dates_with_a_time_are_replaced(spark):
+    day, moment = replaced(spark, ["1987-05-12", "1987-05-12T08:30"])
+    assert day != "1987-05-12" and moment == f"{day}T08:30"
+
+
 def test_a_card_after_a_code_like_an_account_is_found(spark):
     card, after_code = replaced(spark, ["4111 1111 1111 1111", "AT12 4111 1111 1111 1111"])
     assert after_code == f"AT12 {card}" and card != "4111 1111 1111 1111"
