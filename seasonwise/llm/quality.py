@@ -96,13 +96,17 @@ def _measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield texts.map(measures, na_action=None)
 
 
+def _rank(values: list[float] | np.ndarray, weights: np.ndarray) -> float:
+    return float(np.dot(values, weights))
+
+
 def ranking_score(text: Column, weights: np.ndarray) -> Column:
     """The unbounded ranking score of a text."""
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([float(np.dot(measures(t), weights)) for t in texts], dtype="float64")
+            yield pd.Series([_rank(measures(t), weights) for t in texts], dtype="float64")
 
     return scored(text)
 
@@ -145,8 +149,11 @@ class QualityModel:
     cut: float
 
     def publish(self, ranking: Column) -> Column:
-        """A ranking score moved into 0 to 1, with the threshold at ``CUT``."""
-        return 1.0 / (1.0 + F.exp(F.lit(self.cut + float(np.log(1 / CUT - 1))) - ranking))
+        """A ranking score moved into 0 to 1: at least ``CUT`` from the threshold on, less below it."""
+        moved = 1.0 / (1.0 + F.exp(F.lit(self.cut + float(np.log(1 / CUT - 1))) - ranking))
+        # The threshold is the score of real documents, which rounding must not put on its other side.
+        below = F.least(moved, F.lit(float(np.nextafter(CUT, 0.0))))
+        return F.when(ranking >= self.cut, F.greatest(moved, F.lit(CUT))).otherwise(below)
 
     def score(self, text: Column) -> Column:
         """Quality of a text from 0 to 1; at least ``CUT`` for documents to keep."""
@@ -188,7 +195,9 @@ def score_documents(
     ranked = store(ranked, "quality-scores")
     at = [i / QUANTILES for i in range(QUANTILES + 1)]
     levels = ranked.agg(F.percentile_approx("ranking", at, 10_000)).first()[0] or []
-    model = QualityModel(tuple(map(float, weights)), best_cut(np.array(levels), x @ weights, good))
+    # Scored one by one as the corpus is: a product of matrices may round otherwise.
+    scores = np.array([_rank(row, weights) for row in x])
+    model = QualityModel(tuple(map(float, weights)), best_cut(np.array(levels), scores, good))
     return ranked.select("doc_id", model.publish(F.col("ranking")).alias("score")), model
 
 

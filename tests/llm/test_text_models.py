@@ -91,6 +91,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert neighbours.nearest(few, few).groupBy("query_id").count().where("count = 2").count() == 3
 
 
+def test_documents_at_the_threshold_are_kept_and_those_below_are_not(spark):
+    cuts = [float(c) for c in np.random.default_rng(1).normal(0, 5, 100)]
+    row = spark.range(1)
+    for at, kept in ((lambda c: c, True), (lambda c: float(np.nextafter(c, -np.inf)), False)):
+        scores = [quality.QualityModel((), c).publish(F.lit(at(c))).alias(f"s{i}") for i, c in enumerate(cuts)]
+        found = row.select(*scores).first()
+        assert all((s >= quality.CUT) == kept and abs(s - quality.CUT) < 1e-9 for s in found)
+
+
 def test_quality_weights_do_not_depend_on_the_order_of_rows(spark):
     # Made-up texts: plain sentences are good, shouted repeats are bad.
     texts = [f"The {i} lamps stand near a door." if i % 2 else "BUY " * (i % 7 + 2) + "!!" for i in range(200)]
