@@ -81,7 +81,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """What web archives say of every page after it was written to one."""
-    return warc.archive_pages(read_table(spark, data_dir, "pages"))
+    records = warc.archive_pages(read_table(spark, data_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from typing import BinaryIO
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonwise.llm.expressions import broadcast_if_small, store
@@ -34,6 +34,9 @@ DICTIONARY_BYTES = 64 * 1024
 VERSION = "WARC/1.1"
 _PORTION = 1 << 16
 
+# Bytes of content after which the rows read so far are handed on.
+_BATCH_BYTES = 16 << 20
+
 
 class ArchiveError(ValueError):
     """A file that is not a well-formed archive."""
@@ -41,7 +44,7 @@ class ArchiveError(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """One record: its named fields, in lower case, and its content block."""
+    """One record: its fields by their names in lower case, and its content block."""
 
     fields: dict[str, str]
     block: bytes
@@ -91,12 +94,16 @@ def parse_record(data: bytes) -> Record:
     version, *lines = head.decode("utf-8").split("\r\n")
     if not gap or not version.startswith("WARC/1."):
         raise ArchiveError("a record does not start with a WARC header")
-    fields = {}
+    fields, name = {}, ""
     for line in lines:
+        if name and line[:1] in (" ", "\t"):
+            fields[name] += f" {line.strip()}"
+            continue
         name, colon, value = line.partition(":")
         if not colon:
             raise ArchiveError(f"not a header field: {line[:80]!r}")
-        fields[name.strip().lower()] = value.strip()
+        name = name.strip().lower()
+        fields[name] = f"{fields[name]}, {value.strip()}" if name in fields else value.strip()
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
     if missing:
         raise ArchiveError(f"header fields are missing: {sorted(missing)}")
@@ -112,8 +119,10 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     if len(start) < 8:
         raise ArchiveError("the archive ends before its dictionary")
     magic, size = struct.unpack("<II", start)
-    if magic != DICTIONARY_FRAME:
-        raise ArchiveError("the archive does not start with a dictionary frame")
+    if magic not in (DICTIONARY_FRAME, zstandard.MAGIC_NUMBER):
+        raise ArchiveError("the archive starts with neither a dictionary nor a record")
+    # The dictionary may be absent; then the first bytes belong to a record.
+    rest, size = (b"", size) if magic == DICTIONARY_FRAME else (start, 0)
     dictionary = file.read(size)
     if len(dictionary) < size:
         raise ArchiveError("the archive ends inside its dictionary")
@@ -121,7 +130,7 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         dictionary = zstandard.ZstdDecompressor().decompress(dictionary)
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     unpack = zstandard.ZstdDecompressor(dict_data=shared)
-    rest = file.read(_PORTION)
+    rest += file.read(_PORTION)
     while rest:
         frame, parts = unpack.decompressobj(), []
         while not frame.eof:
@@ -137,23 +146,26 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
 
 
 def page_of(record: Record) -> dict:
-    """What a page's record says of it; a response's payload must fit its length and digest."""
-    head, _, payload = record.block.partition(b"\r\n\r\n")
-    lengths = [line.split(b":")[1] for line in head.lower().split(b"\r\n") if line.startswith(b"content-length:")]
-    kind, digest = record.fields["warc-type"], record.fields["warc-payload-digest"].removeprefix("sha1:")
-    if kind == "response" and (len(payload) != int(lengths[0]) or payload_digest(payload) != digest):
-        raise ArchiveError(f"the payload of {record.fields['warc-record-id']} is damaged")
-
-    def number(field: str) -> int | None:
-        text = record.fields.get(field, "").removeprefix("<urn:page:").removesuffix(">")
-        return int(text) if text else None
-
+    """A record of any type as a row of ``read_archives``; a payload stored as it was sent must fit its SHA-1."""
+    fields, kind = record.fields, record.fields["warc-type"]
+    http, payload = b"", record.block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, gap, payload = record.block.partition(b"\r\n\r\n")
+        http = head + gap
+    header = http.decode("latin-1")
+    sent = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in header.split("\r\n"))}
+    algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    whole = kind == "response" and not {"warc-truncated", "warc-segment-number"} & fields.keys() and "transfer-encoding" not in sent
+    if whole and algorithm.lower() == "sha1" and len(digest) == 32 and payload_digest(payload) != digest.upper():
+        raise ArchiveError(f"the payload of {fields['warc-record-id']} is damaged")
+    length = sent.get("content-length", "")
     return {
-        "page_id": number("warc-record-id"),
-        "payload_bytes": int(lengths[0]),
-        "payload_digest": digest,
+        "record_id": fields["warc-record-id"],
         "record_type": kind,
-        "refers_to": number("warc-refers-to"),
+        "headers": fields,
+        "http_header": header if http else None,
+        "payload": payload,
+        "payload_bytes": len(payload) if kind != "revisit" else int(length) if length.isdecimal() else None,
     }
 
 
@@ -200,30 +212,53 @@ def write_pages(pages: DataFrame, folder: str, page_id: str = "page_id", url: st
     return store(marked.withColumn("revisit", revisit).mapInPandas(write, "path string"), "archives")
 
 
-def read_pages(archives: DataFrame) -> DataFrame:
-    """One row per record of the archives listed in ``archives`` (column ``path``), each file read by one task."""
+def read_archives(archives: DataFrame) -> DataFrame:
+    """One row per record of the archives listed in ``archives`` (column ``path``), each file read by one task.
+
+    ``headers`` maps the record's fields, with names in lower case, to their values.  ``http_header`` is the HTTP
+    header with the blank line after it, null in records without one; ``payload`` is the rest of the content.
+    ``payload_bytes`` is its length; for a revisit, which has no payload, the length that the HTTP header states.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path in batch["path"]:
                 system, place = locate(path)
                 with system.open_input_stream(place, compression=None) as file:
-                    rows = []
+                    rows, size = [], 0
                     for record in read_records(file):
                         rows.append(page_of(record))
-                        if len(rows) == 10_000:
+                        size += len(record.block)
+                        if len(rows) == 10_000 or size >= _BATCH_BYTES:
                             yield _frame(rows)
-                            rows = []
-                    yield _frame(rows)
+                            rows, size = [], 0
+                    if rows:
+                        yield _frame(rows)
 
     files = max(1, archives.count())
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = "record_id string, record_type string, headers map<string,string>, http_header string, payload binary, payload_bytes long"
     return archives.select("path").repartition(files).mapInPandas(read, schema)
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-    return frame.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
+    return pd.DataFrame(rows).astype({"payload_bytes": "Int64"})
+
+
+def read_pages(archives: DataFrame) -> DataFrame:
+    """The records of archives made by ``write_pages``, with their page ids, URLs and digests in columns of their own."""
+
+    def page(record_id: Column) -> Column:
+        return F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+    headers = F.col("headers")
+    return read_archives(archives).withColumns(
+        {
+            "page_id": page(F.col("record_id")),
+            "url": headers["warc-target-uri"],
+            "payload_digest": F.regexp_replace(headers["warc-payload-digest"], "^sha1:", ""),
+            "refers_to": page(headers["warc-refers-to"]),
+        }
+    )
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
