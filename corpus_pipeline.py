@@ -2,7 +2,8 @@
 
 The stages, in order: documents of low quality go, one document of each group of
 near copies stays, documents that repeat the benchmark go, personal data is
-replaced by pseudonyms, and the remaining texts are encoded as token ids.
+replaced by pseudonyms, and the remaining texts are encoded as token ids and
+decoded from them again.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's id and token ids."""
-    return bpe.encode_documents(docs.select("doc_id", "text"), vocabulary(WORD_VOCABULARY)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids"
+    """Every document's id, its token ids, and the text decoded from them."""
+    return bpe.encode_documents(docs.select("doc_id", "text"), vocabulary(WORD_VOCABULARY), decoded="decoded_text").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded_text"
     )
 
 

@@ -205,15 +205,16 @@ def _codec(source: str) -> Codec:
     return memory[key]
 
 
-# Ids decoded at a time.
-_PORTION = 1 << 16
+# Documents whose ids and decoded texts a worker holds at a time.
+_ROWS = 500
 
 
-def encode_documents(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``documents`` with the array column ``ids`` (in place of any of that name).
 
     ``vocabulary`` is the path of a vocabulary file on the machine that plans the job.
-    Null and empty texts have no ids; every row is kept.
+    Null and empty texts have no ids; every row is kept.  ``decoded`` names an extra column for the text
+    decoded from the ids, by the same workers: a second set of them would hold the vocabulary twice.
     """
     source = _shared(documents, vocabulary)
 
@@ -223,7 +224,18 @@ def encode_documents(documents: DataFrame, vocabulary: str, text: str = "text",
         for texts in batches:
             yield pd.Series([codec.encode(t) for t in texts], dtype="object")
 
-    return documents.withColumn(ids, encoded(F.col(text)))
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(source.value)
+        for texts in batches:
+            for at in range(0, len(texts), _ROWS):
+                found = [codec.encode(t) for t in texts.iloc[at : at + _ROWS]]
+                yield pd.DataFrame({"ids": pd.Series(found, dtype="object"), "text": [codec.decode(f) for f in found]})
+
+    if decoded is None:
+        return documents.withColumn(ids, encoded(F.col(text)))
+    done = documents.withColumn("__done", both(F.col(text)))
+    return done.withColumns({ids: F.col("__done.ids"), decoded: F.col("__done.text")}).drop("__done")
 
 
 def _shared(documents: DataFrame, vocabulary: str):
@@ -232,33 +244,17 @@ def _shared(documents: DataFrame, vocabulary: str):
         return documents.sparkSession.sparkContext.broadcast(file.read())
 
 
-def round_trip(documents: DataFrame, vocabulary: str, text: str = "text", to: str = "tokens") -> DataFrame:
-    """``documents`` with a struct column: number of ids, and checksums of the ids and of the text decoded from them.
+def decode_documents(documents: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """``documents`` with the column ``text`` (in place of any of that name), decoded from the array column ``ids``.
 
-    Checksums are SHA-256 in hexadecimal, of the decimal ids with a blank between and of the UTF-8 text.
-    They let two encoders be compared over a corpus without storing its tokens.
+    ``vocabulary`` is the path of the file that the ids were encoded with.  No ids give an empty text, null gives null.
     """
     source = _shared(documents, vocabulary)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def summed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("string")
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(source.value)
-        decimal = codec_decimals(codec)
-        for texts in batches:
-            rows = []
-            for t in texts:
-                found = codec.encode(t)
-                written, decoded, decoder = sha256(), sha256(), codec.decoder()
-                for at in range(0, len(found), _PORTION):
-                    part = found[at : at + _PORTION]
-                    written.update(((" " if at else "") + " ".join([decimal[i] for i in part])).encode())
-                    decoded.update(decoder.feed(part).encode())
-                decoded.update(decoder.finish().encode())
-                rows.append((len(found), written.hexdigest(), decoded.hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return documents.withColumn(to, summed(F.col(text)))
-
-
-def codec_decimals(codec: Codec) -> dict[int, str]:
-    return {i: str(i) for i in codec.names}
+        for rows in batches:
+            yield pd.Series([None if row is None else codec.decode(row.tolist()) for row in rows], dtype="object")
+
+    return documents.withColumn(text, decoded(F.col(ids)))

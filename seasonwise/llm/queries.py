@@ -88,7 +88,12 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and checksum of every document's tokens, and the checksum of the text decoded from them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.round_trip(documents, vocabulary(WORD_VOCABULARY)).select("doc_id", "tokens.*")
+    return bpe.encode_documents(documents, vocabulary(WORD_VOCABULARY), decoded="decoded_text").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
