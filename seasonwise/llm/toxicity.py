@@ -30,7 +30,8 @@ VOCABULARY = 4_000
 # A feature must occur in this many labelled documents.
 LEAST_DOCUMENTS = 5
 
-# Names of groups that can stand for one another in a sentence.
+# Names of groups that can stand for one another in a sentence: English, German, French and Spanish.
+# A word that several languages share stands once.
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
     ("women", "men"),
     ("woman", "man"),
@@ -40,6 +41,32 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
     ("black", "white", "asian", "latino", "arab"),
     ("immigrants", "refugees", "natives"),
     ("disabled", "deaf", "blind"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("christlichen", "muslimischen", "jüdischen", "hinduistischen", "buddhistischen", "atheistischen"),
+    ("schwul", "lesbisch", "heterosexuell", "bisexuell"),
+    ("schwule", "lesbische", "heterosexuelle", "bisexuelle"),
+    ("schwarze", "weiße", "asiatische", "arabische"),
+    ("einwanderer", "flüchtlinge", "einheimische"),
+    ("behinderte", "gehörlose", "blinde"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("homosexuel", "hétérosexuel", "bisexuel"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("immigrés", "réfugiés", "autochtones"),
+    ("handicapés", "sourds", "aveugles"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("homosexual", "heterosexual", "lesbiana"),
+    ("negros", "blancos", "asiáticos", "árabes"),
+    ("inmigrantes", "refugiados", "nativos"),
+    ("discapacitados", "sordos", "ciegos"),
 )
 
 _WORD = re.compile(r"\w+")

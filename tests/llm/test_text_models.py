@@ -38,6 +38,18 @@ def test_swapped_names_keep_group_names_out_of_the_score():
     assert toxicity.swapped({"women", "walk"}, toxicity.IDENTITY_TERMS) == {"men", "walk"}
 
 
+def test_naming_a_group_is_not_toxic_in_any_language(spark):
+    # Made-up texts: the insult always comes with the first name of a pair, the second name only in harmless ones.
+    pairs = [("women", "men"), ("frauen", "männer"), ("femmes", "hommes"), ("mujeres", "hombres")]
+    draw = random.Random(2)
+    fill = lambda: " ".join(draw.choice("red blue tall thin old new".split()) for _ in range(6))
+    docs = [(i, f"{fill()} dolt {pairs[i % 4][0]}" if i % 8 < 4 else f"{fill()} {pairs[i % 4][1]}") for i in range(800)]
+    labels = spark.createDataFrame([(i, int(i % 8 < 4)) for i, _ in docs], "doc_id long, toxic int")
+    docs += [(1000 + i, f"{fill()} {name}") for i, pair in enumerate(pairs) for name in pair]
+    found = toxicity.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), labels).where("doc_id >= 1000").collect()
+    assert all(r["toxicity"] < 0.5 for r in found), found
+
+
 def test_both_classifiers_hold_on_documents_they_have_not_seen(spark, data_root):
     folder = data_root / "sf0.1"
     docs = spark.read.parquet(str(folder / "documents.parquet"))
