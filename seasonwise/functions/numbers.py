@@ -11,9 +11,9 @@ from seasonwise.functions._cols import ColumnOrName, as_col
 # rounding them would only risk overflow; they are returned unchanged.
 _EXACT_DOUBLE_LIMIT = float(2**52)
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent.  Anything else is not a number here.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional point and digits,
+# optional exponent.  Anything else, ``.5`` and ``5.`` included, is not a number here.
+_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def cap_at(value: ColumnOrName, ceiling: float) -> Column:

@@ -64,25 +64,25 @@ def reconcile_shares(
 ) -> DataFrame:
     """Percentage share of each item in its group, rounded so every group sums exactly to ``total``.
 
-    ``share = total * item_sum / group_sum`` (null when the group sum is 0).
+    ``share = total * item_sum / group_sum``, null values left out of both sums.
+    It is null for an item with only null values and where the group sum is 0.
     Shares are rounded in whole units of ``10^-digits``; the leftover that
-    makes a group's units add up goes to the group's first row by ``order``
-    (ascending; by default the item in code-point order), not to the largest
-    remainder.  Rows with a null item or value are
-    not used.  Sums are exact for decimal input, so the shares do not depend
-    on how rows are partitioned.
+    makes a group's units add up goes to the group's first item with a share by
+    ``order`` (ascending; by default the item in code-point order), not to the
+    largest remainder.  Rows with a null item are not used.  Sums are exact for
+    decimal input, so the shares do not depend on how rows are partitioned.
 
     One aggregate produces one row per (group, item); the per-group totals are
     windows over those rows, whose number is bounded by the item catalogue.
     """
     scale = 10**digits
     sums = (
-        df.where(F.col(item).isNotNull() & F.col(value).isNotNull())
+        df.where(F.col(item).isNotNull())
         .groupBy(group, item)
         .agg(F.sum(value).alias("_sum"), *[F.min(c).alias(c) for c in (order or []) if c not in (group, item)])
     )
     g = Window.partitionBy(group)
-    ordered = g.orderBy(*[F.col(c).asc() for c in (order or [item])])
+    ordered = g.orderBy(F.col("_sum").isNull(), *[F.col(c).asc() for c in (order or [item])])
     group_sum = F.sum("_sum").over(g)
     share = F.when(group_sum == 0, F.lit(None).cast("double")).otherwise(
         F.lit(float(total)) * F.col("_sum").cast("double") / group_sum.cast("double")

@@ -33,13 +33,13 @@ FROM promo_week
 RECONCILE_SHARES_SQL = """
 WITH sums AS (
   SELECT regionid, product, sum(qty) AS s FROM sellout_weekly
-  WHERE product IS NOT NULL AND qty IS NOT NULL GROUP BY regionid, product
+  WHERE product IS NOT NULL GROUP BY regionid, product
 ),
 shares AS (
   SELECT regionid, product,
          CASE WHEN sum(s) OVER (PARTITION BY regionid) = 0 THEN NULL
               ELSE 100 * CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY regionid) AS DOUBLE) END AS share,
-         row_number() OVER (PARTITION BY regionid ORDER BY product) AS rn
+         row_number() OVER (PARTITION BY regionid ORDER BY s IS NULL, product) AS rn
   FROM sums
 ),
 units AS (SELECT *, floor(share * 100 + 0.5) AS u FROM shares)

@@ -74,12 +74,12 @@ def test_split_yearweek(spark):
 
 
 def test_lenient_double(spark):
-    texts = ["12", " 8.5 ", "-3", "1e3", "NaN", "nan", "Infinity", "-INFINITY", "", "N/A", "1,012", None, "1d", "0x10"]
+    texts = ["12", " 8.5 ", "-3", "1e3", "NaN", "nan", "Infinity", "-INFINITY", "", "N/A", "1,012", None, "1d", "0x10", ".5", "5.", "-.5e1"]
     got = values(one_column(spark, texts).select(lenient_double("x").alias("y")))
     assert got[:4] == [12.0, 8.5, -3.0, 1000.0]
     assert math.isnan(got[4]) and math.isnan(got[5])
     assert got[6:8] == [float("inf"), float("-inf")]
-    assert got[8:] == [None] * 6
+    assert got[8:] == [None] * 9
 
 
 def test_round_half_up(spark):
@@ -109,6 +109,17 @@ def test_reconcile_gives_leftover_to_first_item(spark):
     assert got == {"a": 20.12, "b": 30.12, "c": 49.76}
 
 
+def test_reconcile_keeps_items_without_quantities(spark):
+    rows = [("S", "a", None), ("S", "b", 1.0), ("S", "b", None), ("S", "c", 2.0), ("T", "a", None), ("U", "a", 0.0)]
+    out = pricing.reconcile_shares(spark.createDataFrame(rows, "regionid string, product string, qty double"))
+    got = {(r["regionid"], r["product"]): r["share_2dp"] for r in out.collect()}
+    assert got == {("S", "a"): None, ("S", "b"): 33.33, ("S", "c"): 66.67, ("T", "a"): None, ("U", "a"): None}
+    # The leftover unit goes to the first product that has a share.
+    thirds = [("S", "a", None), ("S", "b", 1.0), ("S", "c", 1.0), ("S", "d", 1.0)]
+    out = pricing.reconcile_shares(spark.createDataFrame(thirds, "regionid string, product string, qty double"))
+    assert {r["product"]: r["share_2dp"] for r in out.collect()} == {"a": None, "b": 33.34, "c": 33.33, "d": 33.33}
+
+
 def test_reconcile_units_sum_exactly(spark):
     rows = [("S1", f"p{i}", float(i % 5 + 1) / 3) for i in range(13)] + [("S2", "x", 0.0), ("S2", "y", 0.0)]
     df = spark.createDataFrame(rows, "regionid string, product string, qty double")
