@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import history, performance, quality
+from seasonwise.operators import history, levels, overlap, performance, quality
 from seasonwise.sources import read_table
 
 NET_REVENUE_SQL = """
@@ -84,6 +84,51 @@ FROM sellout_weekly WHERE NOT coalesce(regexp_full_match(yearweek, '[0-9]{6}'),
 GROUP BY regionid, product
 """
 
+# The Monday of an ISO week; null for text that is no ISO week.
+_MONDAY = """CASE WHEN regexp_full_match(yearweek, '[0-9]{{6}}') AND substr(yearweek, 5, 2) BETWEEN '01' AND '53'
+                  AND substr(yearweek, 1, 4) > '0000'
+             THEN CASE WHEN {monday} < date_trunc('week', make_date({year} + 1, 1, 4)) THEN {monday} END END""".format(
+    year="CAST(substr(yearweek, 1, 4) AS INTEGER)",
+    monday="(date_trunc('week', make_date(CAST(substr(yearweek, 1, 4) AS INTEGER), 1, 4))"
+    " + to_days(7 * CAST(substr(yearweek, 5, 2) AS INTEGER) - 7))",
+)
+
+PRICE_PROMOTION_OVERLAP_SQL = f"""
+WITH prices AS (
+  SELECT *, lead(monday) OVER (PARTITION BY productid ORDER BY monday) AS next_monday
+  FROM (SELECT DISTINCT productid, {_MONDAY} AS monday, price, discount_rate FROM price_list)
+  WHERE monday IS NOT NULL
+),
+promoted AS (
+  SELECT DISTINCT productgroup, {_MONDAY} AS monday FROM promo_week WHERE promotion_ratio > 0
+),
+-- Every promoted week with the price then in force; neighbouring weeks of one price and run belong together.
+weeks AS (
+  SELECT m.productid, m.productgroup, p.monday AS since, p.price, p.discount_rate, w.monday
+  FROM (SELECT DISTINCT productid, productgroup FROM product_mst WHERE productgroup IS NOT NULL) m
+  JOIN promoted w ON w.productgroup = m.productgroup AND w.monday IS NOT NULL
+  JOIN prices p ON p.productid = m.productid AND w.monday >= p.monday AND (p.next_monday IS NULL OR w.monday < p.next_monday)
+),
+runs AS (
+  SELECT *, monday - to_days(CAST(7 * row_number() OVER (PARTITION BY productid, productgroup, since ORDER BY monday) AS INTEGER)) AS run
+  FROM weeks
+)
+SELECT productid, productgroup, strftime(min(monday), '%G%V') AS first_week, strftime(max(monday), '%G%V') AS last_week,
+       any_value(price) AS price, any_value(discount_rate) AS discount_rate
+FROM runs GROUP BY productid, productgroup, since, run
+"""
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store-product's weeks in runs of one sales level."""
+    return levels.level_shifts(read_table(spark, data_dir, "sellout_weekly"))
+
+
+def price_promotion_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a list price and a promotion of the product's group held together."""
+    prices, promotions, products = (read_table(spark, data_dir, t) for t in ("price_list", "promo_week", "product_mst"))
+    return overlap.price_promotion_overlap(prices, promotions, products)
+
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue of every store at the discounted list price then in force, unpriced units apart."""
