@@ -67,3 +67,56 @@ def level_cuts(x: np.ndarray, shortest: int, penalty: float) -> list[int]:
         start = int(places[np.flatnonzero(onward <= onward.min() + _TIE * total)[0]])
         cuts.append(start)
     return cuts
+
+
+def warped_distances(ours: np.ndarray, theirs: np.ndarray, band: int) -> np.ndarray:
+    """Distance of each pair of profiles (rows), which may run ahead of each other by up to ``band`` places.
+
+    It is the least sum of differences along a path from both starts to both ends that moves on by one place in
+    one profile or in both.
+    """
+    n = ours.shape[1]
+    ours, theirs = np.ascontiguousarray(ours.T), np.ascontiguousarray(theirs.T)
+    far = np.full(ours.shape[1], np.inf)
+    before: dict[int, np.ndarray] = {-1: np.zeros(ours.shape[1])}
+    for i in range(n):
+        row: dict[int, np.ndarray] = {}
+        for j in range(max(0, i - band), min(n, i + band + 1)):
+            least = np.minimum(np.minimum(before.get(j, far), before.get(j - 1, far)), row.get(j - 1, far))
+            row[j] = least + np.abs(ours[i] - theirs[j])
+        before = row
+    return before[n - 1]
+
+
+def nearest_profiles(ours: np.ndarray, theirs: np.ndarray, same: np.ndarray, k: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and distances of the ``k`` profiles in ``theirs`` nearest to each of ``ours``.
+
+    ``same`` holds the position of each profile itself in ``theirs``, or -1.  Places without a profile have -1 and
+    infinity; ties go to the first position.  A path meets every place of a profile within the band, so the
+    distance is at least the sum of what each value lies outside the other profile's range there.  Pairs are
+    measured in order of that bound, and those whose bound is above the ``k``-th distance found are skipped.
+    """
+    around = np.pad(theirs, ((0, 0), (band, band)), mode="edge")
+    around = np.lib.stride_tricks.sliding_window_view(around, 2 * band + 1, axis=1)
+    low, high = around.min(axis=2), around.max(axis=2)
+    bound = np.stack([np.maximum(np.maximum(low - p, p - high), 0.0).sum(axis=1) for p in ours])
+    known = np.flatnonzero(same >= 0)
+    bound[known, same[known]] = np.inf
+    order = np.argsort(bound, axis=1, kind="stable")
+    best = np.full((len(ours), k), -1)
+    distance = np.full((len(ours), k), np.inf)
+    open_, at, step = np.arange(len(ours)), 0, 4 * k
+    while len(open_) and at < len(theirs):
+        tried = order[open_, at : at + step]
+        found = warped_distances(np.repeat(ours[open_], tried.shape[1], axis=0), theirs[tried.ravel()], band).reshape(tried.shape)
+        found[np.isinf(np.take_along_axis(bound[open_], tried, 1))] = np.inf
+        places = np.concatenate([best[open_], np.where(np.isinf(found), -1, tried)], axis=1)
+        found = np.concatenate([distance[open_], found], axis=1)
+        keep = np.lexsort((places, found), axis=1)[:, :k]
+        best[open_], distance[open_] = np.take_along_axis(places, keep, 1), np.take_along_axis(found, keep, 1)
+        at += step
+        if at < len(theirs):
+            next_bound = bound[open_, order[open_, at]]
+            open_ = open_[next_bound <= distance[open_, -1] * (1 + _TIE) + _TIE]
+            open_ = open_[np.isfinite(bound[open_, order[open_, at]])]
+    return best, distance

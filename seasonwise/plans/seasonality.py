@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import enrich, forecast, performance, quality, seasonality, series
+from seasonwise.operators import enrich, forecast, performance, quality, seasonality, series, similarity
 from seasonwise.plans._sql import lenient_sql
 from seasonwise.sources import read_table
 
@@ -342,3 +342,8 @@ FROM based GROUP BY productgroup
 def promotion_effect(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """How many times its usual seasonal level each product group sells in promoted weeks."""
     return performance.promotion_effect(_sales(spark, data_dir, strict), read_table(spark, data_dir, "promo_week"))
+
+
+def similar_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product the five others with the most similar yearly sales pattern."""
+    return similarity.similar_seasons(read_table(spark, data_dir, "sellout_weekly"))
