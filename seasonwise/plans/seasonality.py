@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import enrich, forecast, performance, quality, seasonality, series, similarity
+from seasonwise.operators import consistent, enrich, forecast, performance, quality, seasonality, series, similarity
 from seasonwise.plans._sql import lenient_sql
 from seasonwise.sources import read_table
 
@@ -347,3 +347,8 @@ def promotion_effect(spark: SparkSession, data_dir: str, strict: bool = False) -
 def similar_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product the five others with the most similar yearly sales pattern."""
     return similarity.similar_seasons(read_table(spark, data_dir, "sellout_weekly"))
+
+
+def consistent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for store-products, stores, products and the total that add up for every week of the year."""
+    return consistent.consistent_forecast(read_table(spark, data_dir, "sellout_weekly"))

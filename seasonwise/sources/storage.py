@@ -65,3 +65,14 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
+
+
+def keep_result(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the checkpoint folder and read from there.
+
+    Like a checkpoint it cuts the lineage at a durable copy.  Unlike one it has its true size, so steps that
+    build on each other still choose their joins well.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
