@@ -8,11 +8,20 @@ import uuid
 from pyarrow import fs
 
 
+def plain_uri(path: str) -> str:
+    """A path as Spark writes it, in the form that pyarrow opens: ``s3a://`` as ``s3://``, ``file:/a`` as ``/a``."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n") and colon:
+        return f"s3:{rest}"
+    if scheme == "dbfs" and colon:
+        # The folder under which this store is mounted on every machine of a cluster that has it.
+        return "/dbfs/" + rest.lstrip("/")
+    return rest if path.startswith("file:/") and not path.startswith("file://") else path
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI and the path on it (``file:/a`` is read as ``file:///a``)."""
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = path.removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    """The file system of a path or URI and the path on it."""
+    return fs.FileSystem.from_uri(plain_uri(path))
 
 
 def new_file(folder: str, ending: str) -> str:

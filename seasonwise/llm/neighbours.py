@@ -14,6 +14,8 @@ with the smallest ids that have it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,10 @@ NEIGHBOURS = 16
 NEAREST_TRIED = 48
 BEAM = 96
 
+# Queries are sent to the shards in slices of at most this many bytes of components.
+SLICE_BYTES = 32 * 1024 * 1024
+
+_FOUND = "query_id long, vec_id long, score double"
 _INDEX = "shard int, ids array<long>, vectors binary, levels array<int>, graph binary"
 
 
@@ -173,50 +179,65 @@ def build_index(usable: DataFrame, k: int) -> DataFrame:
 
     # Dealt by a hash, so that ids in a row do not share a shard and every shard has its share of all regions.
     dealt = once.withColumns({"first": F.xxhash64("vector"), "shard": F.pmod(F.xxhash64("vector", F.lit(1)), F.lit(shards)).cast("int")})
-    return store(dealt.groupBy("shard").applyInPandas(make, _INDEX), "vector-graphs")
+    # A set number of partitions keeps small shards apart, here and where they are searched.
+    return store(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(make, _INDEX), "vector-graphs")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest cosine to each row of ``queries``, the query's own id left out.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact cosine in double precision;
-    equal scores are ordered by id.  Rows that :func:`usable_vectors` leaves out take no part, nor do vectors of
-    another length than most.  Queries travel to the shards in blocks of ``QUERY_ROWS``, so no task holds them all.
+    equal scores are ordered by id.  Rows that :func:`usable_vectors` leaves out take no part.  Vectors are compared
+    with those of their own length, one length after the other.
     """
-    usable = usable_vectors(vectors, vec_id, vector)
-    usual = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.col("count").desc(), "n").first()
-    length = F.size("vector") == (usual["n"] if usual else 0)
-    index = build_index(usable.where(length), k)
-    asked = usable_vectors(queries, vec_id, vector).where(length).withColumnRenamed("vec_id", "query_id").distinct()
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    asked = asked.groupBy(block.alias("block")).agg(F.collect_list(F.struct("query_id", "vector")).alias("asked"))
-    shards = F.array(*[F.lit(r["shard"]) for r in index.select("shard").collect()]).cast("array<int>")
-    pairs = asked.select("block", "asked", F.explode(shards).alias("shard")).join(index, "shard")
-
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        row = rows.iloc[0]
-        flat = np.asarray(row["ids"])
-        n = len(flat) // (k + 2)
-        known, ids = flat[:n], flat[n:].reshape(n, k + 1)
-        exact = np.frombuffer(row["vectors"], dtype="float64").reshape(n, -1)
-        graph = np.frombuffer(row["graph"], dtype=np.int32).reshape(-1, 2 * NEIGHBOURS)
-        numbers = np.array([q["query_id"] for q in row["asked"]], dtype=np.int64)
-        wanted = np.array([q["vector"] for q in row["asked"]], dtype="float64")
-        got = search(unit(wanted), unit(exact), [int(x) for x in row["levels"]], graph, k + 1)
-        at, place = np.nonzero(got >= 0)
-        node = got[at, place]
-        score = _exact(wanted[at], exact[node])
-        times = known[node]
-        return pd.DataFrame(
-            {
-                "query_id": np.repeat(numbers[at], times),
-                "vec_id": ids[node][np.arange(k + 1) < times[:, None]],
-                "score": np.repeat(score, times),
-            }
-        )
-
-    found = pairs.groupBy("shard", "block").applyInPandas(find, "query_id long, vec_id long, score double")
+    usable, asked = usable_vectors(vectors, vec_id, vector), usable_vectors(queries, vec_id, vector)
+    found = usable.sparkSession.createDataFrame([], _FOUND)
+    for row in asked.select(F.size("vector").alias("length")).distinct().orderBy("length").collect():
+        of_length = F.size("vector") == row["length"]
+        own = asked.where(of_length).withColumnRenamed("vec_id", "query_id").distinct()
+        found = found.union(_search_shards(build_index(usable.where(of_length), k), own, row["length"], k))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.where("vec_id != query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def _search_shards(index: DataFrame, asked: DataFrame, length: int, k: int) -> DataFrame:
+    """Every query looked up in every shard.
+
+    The queries of a slice of about ``SLICE_BYTES`` are broadcast, so the graphs are read where they lie and never shuffled.
+    """
+    slices = max(1, -(-asked.count() * length * 8 // SLICE_BYTES))
+    sliced = asked.withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                flat = np.asarray(row.ids)
+                n = len(flat) // (k + 2)
+                known, ids = flat[:n], flat[n:].reshape(n, k + 1)
+                exact = np.frombuffer(row.vectors, dtype="float64").reshape(n, -1)
+                near, levels = unit(exact), [int(x) for x in row.levels]
+                graph = np.frombuffer(row.graph, dtype=np.int32).reshape(-1, 2 * NEIGHBOURS)
+                wanted = np.asarray(row.wanted, dtype="float64").reshape(len(row.query_ids), -1)
+                for start in range(0, len(wanted), QUERY_ROWS):
+                    numbers, part = row.query_ids[start : start + QUERY_ROWS], wanted[start : start + QUERY_ROWS]
+                    got = search(unit(part), near, levels, graph, k + 1)
+                    at, place = np.nonzero(got >= 0)
+                    node = got[at, place]
+                    times = known[node]
+                    yield pd.DataFrame(
+                        {
+                            "query_id": np.repeat(numbers[at], times),
+                            "vec_id": ids[node][np.arange(k + 1) < times[:, None]],
+                            "score": np.repeat(_exact(part[at], exact[node]), times),
+                        }
+                    )
+
+    found = None
+    for number in range(slices):
+        rows = sliced.where(F.col("slice") == number).groupBy("slice").agg(F.collect_list(F.struct("query_id", "vector")).alias("rows"))
+        rows = rows.select("slice", F.col("rows")["query_id"].alias("query_ids"), F.flatten(F.col("rows")["vector"]).alias("wanted"))
+        pairs = index.withColumn("slice", F.lit(number).cast("long")).join(F.broadcast(rows), "slice")
+        part = pairs.mapInPandas(find, _FOUND)
+        found = part if found is None else found.union(part)
+    return found
