@@ -14,13 +14,14 @@ fingerprint.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 GRAM = 12
 WINDOW = 24
@@ -92,26 +93,44 @@ def alike(a: str, b: str) -> float:
     return 2 * (Counter(ours) & Counter(theirs)).total() / (len(ours) + len(theirs))
 
 
-def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """The fingerprint of a whole text."""
+def fingerprint_texts(
+    rows: DataFrame,
+    texts: Mapping[str, str],
+    near: Mapping[str, tuple[str, str]] | None = None,
+    gram: int = GRAM,
+    window: int = WINDOW,
+    keep_texts: bool = True,
+) -> DataFrame:
+    """``rows`` with the fingerprints of whole texts.
+
+    ``texts`` names the new column for each text column.  ``near`` names columns for the likeness of two of the new
+    ones: from 0 to 1, about the share of text in common (see :func:`alike`).  Other columns are unchanged; one
+    with the name of a new column is replaced.  Without ``keep_texts`` the text columns go.
+    """
     if not (gram >= 1 and 1 <= window <= 255):
         raise ValueError("gram must be at least 1 and window between 1 and 255")
+    near = dict(near or {})
+    left = [c for c in rows.columns if c not in {*texts.values(), *near} and (keep_texts or c not in texts)]
 
-    @F.pandas_udf("string")
-    def prints(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: encode(*winnow(t or "", gram, window)))
-
-    return prints(text)
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: about the share of text in common.  Null counts as empty."""
-
-    @F.pandas_udf("double")
-    def compare(ours: pd.Series, theirs: pd.Series) -> pd.Series:
-        return pd.Series([alike(x or "", y or "") for x, y in zip(ours, theirs)], dtype="float64")
-
-    return compare(a, b)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Few texts at a time become Python objects, however many a batch holds.
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                prints = {
+                    name: [encode(*winnow(t or "", gram, window)) for t in part.column(text).to_pylist()]
+                    for text, name in texts.items()
+                }
+                shares = {name: [alike(x, y) for x, y in zip(prints[a], prints[b])] for name, (a, b) in near.items()}
+                new = [*(pa.array(p, pa.string()) for p in prints.values()), *(pa.array(n, pa.float64()) for n in shares.values())]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in left), *new], [*left, *prints, *shares])
+
+    schema = StructType([rows.schema[c] for c in left])
+    for name in texts.values():
+        schema = schema.add(name, StringType())
+    for name in near:
+        schema = schema.add(name, DoubleType())
+    return rows.select(*dict.fromkeys([*left, *texts])).mapInArrow(add, schema)
 
 
 def kept_runs(documents: DataFrame, fingerprint: str = "fingerprint", doc_id: str = "doc_id") -> DataFrame:

@@ -50,8 +50,9 @@ def test_documents_of_all_kinds(spark):
     # Invented texts: null, empty, one letter, very long, one letter repeated, and copies.
     long = " ".join(str(i * i) for i in range(60_000))
     rows = [(1, None), (2, ""), (3, "a"), (4, long), (5, "a" * 5000), (6, long), (None, "a")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("prints", F.lit("clashes with nothing"))
-    found = docs.withColumn("fingerprint", fingerprints.fingerprint(F.col("text"))).cache()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fingerprint", F.lit("clashing name"))
+    found = fingerprints.fingerprint_texts(docs, {"text": "fingerprint"}).cache()
+    assert found.columns == docs.columns and fingerprints.fingerprint_texts(docs.limit(0), {"text": "prints"}).count() == 0
     by_id = {r["doc_id"]: r["fingerprint"] for r in found.collect()}
     assert by_id[1] == by_id[2] == "" and by_id[3] == by_id[None] != "" and by_id[4] == by_id[6]
     runs = fingerprints.kept_runs(found).collect()
@@ -65,13 +66,14 @@ def test_likeness_is_about_the_share_in_common(spark):
     n = len(text)
     rows = [(text, text[: 3 * n // 4] + other[: n // 4]), (text, text), (text, other), ("", None), ("", text)]
     pairs = spark.createDataFrame(rows, "a string, b string")
-    prints = [fingerprints.fingerprint(F.col(c)) for c in "ab"]
-    found = [r[0] for r in pairs.select(fingerprints.likeness(*prints)).collect()]
+    compared = fingerprints.fingerprint_texts(pairs, {"a": "x", "b": "y"}, {"near": ("x", "y")}, keep_texts=False)
+    assert compared.columns == ["x", "y", "near"]
+    found = [r["near"] for r in compared.collect()]
     assert found[0] == pytest.approx(0.75, abs=0.03)
     assert found[1] == found[3] == 1.0 and found[2] < 0.1 and found[4] == 0.0
 
 
-def test_wrong_settings_are_refused():
+def test_wrong_settings_are_refused(spark):
     with pytest.raises(ValueError):
-        fingerprints.fingerprint(F.lit("a"), window=256)
+        fingerprints.fingerprint_texts(spark.createDataFrame([("a",)], "text string"), {"text": "print"}, window=256)
     assert np.all(np.diff(fingerprints.winnow("ab" * 99)[0]) <= fingerprints.WINDOW)
