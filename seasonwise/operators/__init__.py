@@ -10,6 +10,10 @@ domain's usual values as defaults.
 * ``series``: series rows, positions and centred moving averages (with the hot-series path)
 * ``seasonality``: ratios, the weekly index, group and wide-export indices, weekly profiles
 * ``forecast``: the weeks ahead from the latest level and the seasonality
+* ``consistent``: forecasts of store-products, stores, products and the total that add up
+* ``levels``: runs of weeks on one sales level
+* ``similarity``: products with similar yearly patterns
+* ``overlap``: periods in which a list price and a promotion held together
 * ``history``: versions of restated figures, weeks missing inside series
 * ``performance``: revenue, target attainment, promotion effect
 * ``pricing``: uplift, discounts, labels, half-up rounding, share reconciliation

@@ -134,7 +134,7 @@ def _solve(nodes: DataFrame, members: DataFrame) -> DataFrame:
             gap.alias("gap"),
             (gap / F.col("scale") + _of_week(keep) * F.col("step")).alias("step"),
         )
-        if all(left[w] <= 1e-10 * first[w] for w in left):
+        if all(left[w] <= 1e-6 * first[w] for w in left):
             break
     return nodes.select("regionid", "product", "week", "base", "price")
 
