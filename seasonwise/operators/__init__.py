@@ -14,6 +14,7 @@ domain's usual values as defaults.
 * ``levels``: runs of weeks on one sales level
 * ``similarity``: products with similar yearly patterns
 * ``overlap``: periods in which a list price and a promotion held together
+* ``master_data``: ids that master tables miss, repeat or leave unnamed
 * ``history``: versions of restated figures, weeks missing inside series
 * ``performance``: revenue, target attainment, promotion effect
 * ``pricing``: uplift, discounts, labels, half-up rounding, share reconciliation

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import history, levels, overlap, performance, quality
+from seasonwise.operators import history, levels, master_data, overlap, performance, quality
 from seasonwise.sources import read_table
 
 NET_REVENUE_SQL = """
@@ -118,6 +118,36 @@ SELECT productid, productgroup, strftime(min(monday), '%G%V') AS first_week, str
 FROM runs GROUP BY productid, productgroup, since, run
 """
 
+MASTER_DATA_CHECK_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{master}' AS master, s.id, count(m.{key}) AS master_rows, count(m.{key}) FILTER (m.{name} IS NULL) AS unnamed_rows,
+       any_value(s.n) AS sales_rows,
+       CASE WHEN count(m.{key}) = 0 THEN (
+         SELECT min({key}) FROM {master} o
+         WHERE translate(trim(o.{key}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+             = translate(trim(s.id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) END AS similar_id
+FROM (SELECT {sales_id} AS id, count(*) AS n FROM sellout_weekly WHERE {sales_id} IS NOT NULL GROUP BY 1) s
+LEFT JOIN {master} m ON m.{key} = s.id
+GROUP BY s.id HAVING count(m.{key}) <> 1 OR count(m.{name}) = 0"""
+    for master, key, name, sales_id in (
+        ("product_mst", "productid", "productname", "product"),
+        ("region_mst", "regionid", "regionname", "regionid"),
+        ("group_mst", "productid", "productname", "productgroup"),
+    )
+)
+
+
+def master_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product, store and group ids in the sales that their master misses, repeats or leaves unnamed."""
+    sales = read_table(spark, data_dir, "sellout_weekly")
+
+    def check(sales_id: str, master: str, master_id: str, name: str) -> DataFrame:
+        return master_data.unmatched_ids(sales, sales_id, read_table(spark, data_dir, master), master_id, name, master)
+
+    products = check("product", "product_mst", "productid", "productname")
+    stores = check("regionid", "region_mst", "regionid", "regionname")
+    return products.union(stores).union(check("productgroup", "group_mst", "productid", "productname"))
+
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-product's weeks in runs of one sales level."""

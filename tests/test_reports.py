@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from seasonwise.operators import forecast, history, performance, quality
+from seasonwise.operators import forecast, history, master_data, performance, quality
 from seasonwise.plans import seasonality
 from seasonwise.sources.tables import table_path
 from seasonwise.streaming.jobs import refresh_batch
@@ -119,3 +119,16 @@ def test_strict_jobs_fail_before_they_write(spark, tmp_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(f"{tmp_dir}/landing")
     assert quality.require_periods(rows.where(F.col("yearweek") == "202010")).count() == 1
+
+
+def test_ids_without_one_named_master_row(spark):
+    sold = spark.createDataFrame([("P1",)] * 3 + [("p2 ",), ("P3",), ("P4",), ("P5",), (None,)], "product string")
+    rows = [("P1", "Lamp"), ("P2", "Cup"), (" P2", "Cup"), ("P3", "Old"), ("P3", None), ("P4", None)]
+    master = spark.createDataFrame(rows, "productid string, productname string")
+    found = master_data.unmatched_ids(sold, "product", master, "productid", "productname", "products")
+    assert rows_of(found) == [
+        ("products", "P3", 2, 1, 1, None),
+        ("products", "P4", 1, 1, 1, None),
+        ("products", "P5", 0, 0, 1, None),
+        ("products", "p2 ", 0, 0, 1, " P2"),
+    ]
