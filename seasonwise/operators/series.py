@@ -23,7 +23,7 @@ the key and filter columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,14 +97,16 @@ def _series_order() -> list[Column]:
     return [F.col(_ORDER_COL).asc(), F.col("volume").asc_nulls_first()]
 
 
-def _cold_windows(rows: DataFrame, keys: Sequence[str], frames: Mapping[str, tuple[int, int]]) -> DataFrame:
+def _cold_windows(
+    rows: DataFrame, keys: Sequence[str], frames: Mapping[str, tuple[int, int]], middle: Callable[[Column], Column]
+) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*_series_order())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = [
         (F.row_number().over(w) - 1).cast("long").alias("pos"),
         F.count(F.lit(1)).over(whole).alias("n"),
     ]
-    cols += [F.avg("volume").over(w.rowsBetween(lo, hi)).alias(name) for name, (lo, hi) in frames.items()]
+    cols += [middle(F.col("volume")).over(w.rowsBetween(lo, hi)).alias(name) for name, (lo, hi) in frames.items()]
     return rows.select("*", *cols)
 
 
@@ -114,6 +116,7 @@ def _hot_windows(
     frames: Mapping[str, tuple[int, int]],
     block_rows: int,
     broadcast_offsets: bool,
+    middle: Callable[[Column], Column],
 ) -> DataFrame:
     # Range partitioning samples the sort key, so one hot key spreads over many
     # partitions.  The row id as last sort key lets it split even a run of
@@ -168,7 +171,7 @@ def _hot_windows(
     )
     blocked = placed.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_copy"))
     wb = Window.partitionBy(*keys, F.col("_copy.b")).orderBy("pos")
-    cols = [F.avg("volume").over(wb.rowsBetween(lo, hi)).alias(name) for name, (lo, hi) in frames.items()]
+    cols = [middle(F.col("volume")).over(wb.rowsBetween(lo, hi)).alias(name) for name, (lo, hi) in frames.items()]
     return (
         blocked.select("*", *cols)
         .where(~F.col("_copy.halo"))
@@ -236,6 +239,7 @@ def with_series_windows(
     hot_series_rows: int | None = HOT_SERIES_ROWS,
     block_rows: int = BLOCK_ROWS,
     hot_keys: HotKeys | None = None,
+    middle: Callable[[Column], Column] = F.avg,
 ) -> DataFrame:
     """Add ``pos`` (0-based), ``n`` (series length) and one moving mean per frame.
 
@@ -244,18 +248,19 @@ def with_series_windows(
     and is null when the frame holds none.  ``rows`` comes from
     :func:`series_rows`; its key columns must be non-null.  ``hot_keys``
     (from :func:`find_hot_keys`, ideally over the raw table) is computed from
-    ``rows`` when not given.
+    ``rows`` when not given.  ``middle`` is the aggregate taken over a frame, the
+    mean unless given.
     """
     if not keys:
         raise ValueError("a series needs at least one key column")
     hot = hot_keys if hot_keys is not None else find_hot_keys(rows, keys, hot_series_rows)
     if hot.table is None:
-        return _cold_windows(rows, keys, frames)
-    cold = _cold_windows(rows.join(hot.table, list(keys), "left_anti"), keys, frames)
+        return _cold_windows(rows, keys, frames, middle)
+    cold = _cold_windows(rows.join(hot.table, list(keys), "left_anti"), keys, frames, middle)
     hot_rows = rows.join(hot.table, list(keys), "left_semi")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     small = hot.offsets_broadcastable(partitions)
-    return cold.unionByName(_hot_windows(hot_rows, keys, frames, block_rows, small))
+    return cold.unionByName(_hot_windows(hot_rows, keys, frames, block_rows, small, middle))
 
 
 def _half(order: int) -> int:

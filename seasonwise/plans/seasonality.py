@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import consistent, enrich, forecast, performance, quality, seasonality, series, similarity
+from seasonwise.operators import anomalies, consistent, enrich, forecast, performance, quality, seasonality, series, similarity
 from seasonwise.plans._sql import lenient_sql
 from seasonwise.sources import read_table
 
@@ -305,6 +305,70 @@ def demand_forecast(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return forecast.demand_forecast(_sales(spark, data_dir, strict))
 
 
+FORECAST_ACCURACY_SQL = f"""
+WITH {_CLEAN_SERIES_SQL},
+smooth AS (
+  SELECT *, avg(volume) OVER (w ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING) AS ma,
+         row_number() OVER w AS place, count(*) OVER (PARTITION BY regionid, product) AS n
+  FROM clean WHERE t < 202000
+  WINDOW w AS (PARTITION BY regionid, product ORDER BY t, volume NULLS FIRST)
+),
+seasons AS (
+  SELECT regionid, product, week, avg(CASE WHEN ma = 0 THEN 1.0 ELSE volume / ma END) AS season
+  FROM smooth GROUP BY regionid, product, week
+),
+actuals AS (
+  SELECT regionid, product, week, avg(volume) AS actual FROM clean
+  WHERE t BETWEEN 202000 AND 202099 GROUP BY regionid, product, week HAVING count(volume) > 0
+),
+compared AS (
+  SELECT a.regionid, a.product, a.actual, e.ma * coalesce(s.season, 1.0) AS forecast
+  FROM actuals a JOIN smooth e ON e.regionid = a.regionid AND e.product = a.product AND e.place = e.n AND e.n >= 17
+  LEFT JOIN seasons s ON s.regionid = a.regionid AND s.product = a.product AND s.week = a.week
+)
+SELECT regionid, product, count(*) AS weeks,
+       sum(abs(forecast - actual)) / nullif(sum(abs(actual)), 0) AS error,
+       sum(forecast - actual) / nullif(sum(abs(actual)), 0) AS bias
+FROM compared GROUP BY regionid, product
+"""
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Error and bias of the seasonal forecast for 2020, made from earlier years only."""
+    return forecast.forecast_accuracy(_sales(spark, data_dir, strict))
+
+
+SALES_ANOMALIES_SQL = """
+WITH clean AS (
+  SELECT regionid, product, yearweek, substr(yearweek, 5, 2) AS week, CAST(qty AS DOUBLE) AS volume
+  FROM sellout_weekly
+  WHERE product IS NOT NULL AND qty IS NOT NULL AND regexp_full_match(yearweek, '[0-9]{6}')
+    AND TRY_CAST(substr(yearweek, 5, 2) AS INTEGER) <= 52
+),
+smooth AS (
+  SELECT *, median(volume) OVER (PARTITION BY regionid, product ORDER BY yearweek, volume
+                                 ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING) AS mid,
+         count(*) OVER (PARTITION BY regionid, product) AS n
+  FROM clean
+),
+seasons AS (
+  SELECT product, week, median(volume / mid) AS season FROM smooth WHERE n >= 17 AND mid > 0 GROUP BY product, week
+),
+judged AS (
+  SELECT s.*, mid * coalesce(season, 1.0) AS expected, abs(volume - mid * coalesce(season, 1.0)) AS gap
+  FROM smooth s LEFT JOIN seasons USING (product, week) WHERE n >= 17
+)
+SELECT regionid, product, yearweek, volume, expected
+FROM (SELECT *, median(gap) OVER (PARTITION BY regionid, product) AS usual FROM judged)
+WHERE gap > 1 AND gap > 7.4 * usual
+"""
+
+
+def sales_anomalies(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Weekly quantities far from both their neighbouring weeks and the product's season."""
+    return anomalies.sales_anomalies(_sales(spark, data_dir, strict))
+
+
 PROMOTION_EFFECT_SQL = """
 WITH totals AS (
   SELECT productgroup, yearweek, CAST(sum(least(qty, 700000)) FILTER (qty IS NOT NULL) AS DOUBLE) AS volume
