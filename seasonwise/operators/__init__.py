@@ -10,6 +10,7 @@ domain's usual values as defaults.
 * ``series``: series rows, positions and centred moving averages (with the hot-series path)
 * ``seasonality``: ratios, the weekly index, group and wide-export indices, weekly profiles
 * ``forecast``: the weeks ahead from the latest level and the seasonality, and their error in a past year
+* ``learned``: one model for all stores and products, trained and saved, then used to forecast
 * ``anomalies``: quantities that fit neither their neighbours nor the season, exact medians of groups of any size
 * ``consistent``: forecasts of store-products, stores, products and the total that add up
 * ``levels``: runs of weeks on one sales level

@@ -11,9 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonwise.operators import anomalies, consistent, enrich, forecast, performance, quality, seasonality, series, similarity
+from seasonwise.operators import (
+    anomalies,
+    consistent,
+    enrich,
+    forecast,
+    learned,
+    performance,
+    quality,
+    seasonality,
+    series,
+    similarity,
+)
 from seasonwise.plans._sql import lenient_sql
-from seasonwise.sources import read_table
+from seasonwise.sources import read_table, work_dir
 
 # Clean weekly series rows shared by the reference queries below: non-null
 # product, six-digit yearweek with week <= 52, volume capped at 700000.
@@ -416,3 +427,11 @@ def similar_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def consistent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for store-products, stores, products and the total that add up for every week of the year."""
     return consistent.consistent_forecast(read_table(spark, data_dir, "sellout_weekly"))
+
+
+def learned_forecast(spark: SparkSession, data_dir: str, year: int = 2020, strict: bool = False) -> DataFrame:
+    """Forecasts for the weeks of ``year`` by one model for all stores and products, trained on earlier years and saved."""
+    sales = _sales(spark, data_dir, strict)
+    model = work_dir(spark, "forecast-model")
+    learned.train_forecast_model(sales, year, model)
+    return learned.learned_forecast(sales, year, model)
