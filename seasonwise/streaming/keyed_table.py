@@ -4,11 +4,13 @@ Layout below ``table_dir``:
 
 * ``log/batch_id=N/part=P`` holds the per-key winners of load N.  A load owns its
   folder, so merging the same id again replaces all of that load.
-* ``current/part=P`` holds the winners over the whole log.  After each load only
-  the parts it touches, now or before, are computed again from the log.
+* ``current/part=P`` holds the winners over the whole log.  A load rewrites only
+  the parts it touches.
 
-Rows are parted by week (by default), so a weekly load recomputes the weeks it
-has rows for and no others.
+Rows are parted by week (by default), so a weekly load rewrites the weeks it
+has rows for and no others.  A new load is merged with the current rows of these
+weeks, so its cost does not grow with the number of loads before it.  Only a load
+that is merged again, and so may take rows back, reads the log of its weeks.
 
 The winner is a maximum, which is associative, commutative and idempotent, so
 the current table does not depend on how rows were split into loads, on their
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonwise.operators.quality import LATEST_ORDER, SELLOUT_KEY, latest_per_key
-from seasonwise.sources.storage import read_written
+from seasonwise.sources.storage import keep_result, read_written
 
 SELLOUT_SCHEMA = (
     "regionid string, product string, yearweek string, productgroup string, qty decimal(38,10), loaded_at timestamp_ntz"
@@ -77,9 +79,15 @@ def merge_batch(
     touched = _parts(read_written(spark, own, "part string"))
     if not touched:
         return
-    log = spark.read.parquet(f"{base}/log").where(F.col("part").isin(touched)).drop("batch_id")
-    current = latest_per_key(log, ["part", *keys], order)
     ordered = [*keys, *[c for c in batch.columns if c not in keys], "part"]
+    if before:
+        log = spark.read.parquet(f"{base}/log").where(F.col("part").isin(touched)).drop("batch_id")
+        current = latest_per_key(log, ["part", *keys], order)
+    else:
+        earlier = read_written(spark, f"{base}/current", "part string").where(F.col("part").isin(touched))
+        merged = spark.read.parquet(own).unionByName(earlier, allowMissingColumns=True)
+        # Stored first, because the parts read here are replaced below.
+        current = keep_result(latest_per_key(merged, ["part", *keys], order), "merged-load")
     (
         _with_marks(current.select(*ordered), touched)
         .hint("rebalance", "part")

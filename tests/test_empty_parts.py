@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,17 @@ def test_a_smaller_load_replaces_the_larger_one_of_its_id(spark, tmp_dir):
     assert current() == [("201602", 2), ("201604", 4)]
 
 
+def test_a_new_load_does_not_read_earlier_ones(spark, tmp_dir):
+    keyed_table.merge_batch(load(spark, ["201601", "201602"], qty=5, hour=1), "a", tmp_dir)
+    for file in Path(tmp_dir, "log", "batch_id=a").rglob("*.parquet"):
+        # Deliberately damaged for this test: reading it would fail.
+        file.write_bytes(b"not a table")
+    keyed_table.merge_batch(load(spark, ["201601"], qty=9), "b", tmp_dir)
+    keyed_table.merge_batch(load(spark, ["201602", "201603"], qty=9, hour=2), "c", tmp_dir)
+    found = {r["yearweek"]: int(r["qty"]) for r in keyed_table.read_current(spark, tmp_dir).collect()}
+    assert found == {"201601": 5, "201602": 9, "201603": 9}
+
+
 def test_the_stored_index_follows_loads_and_replays(spark, tmp_dir):
     landing, index = f"{tmp_dir}/landing", f"{tmp_dir}/index"
     weeks = [f"2016{w:02d}" for w in range(1, 31)]
