@@ -27,6 +27,8 @@ from seasonwise.llm.expressions import store
 # Labelled documents used for the fit, and features kept.
 FIT_ROWS = 20_000
 VOCABULARY = 4_000
+# Parts that the labelled documents are stored in, so that as many tasks can read them at once.
+FIT_PARTS = 48
 # A feature must occur in this many labelled documents.
 LEAST_DOCUMENTS = 5
 
@@ -159,9 +161,12 @@ def fit(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 1.0,
     fit_rows: int = FIT_ROWS,
+    vocabulary_size: int = VOCABULARY,
 ) -> ToxicityModel:
     """Learn from at most ``fit_rows`` labelled documents, chosen by a hash of their id.
 
+    The ``vocabulary_size`` features that tell most about the label get a weight.
+
     Rows with a null id or label are left out.  Without any labelled document every text scores 0.5.
     """
     chosen = labels.where(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1)).select(
@@ -169,7 +174,8 @@ def fit(
     )
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(fit_rows)
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sample = store(texts.join(F.broadcast(chosen), "id").select("toxic", "text").limit(fit_rows), "toxicity-sample")
+    sample = texts.join(F.broadcast(chosen), "id").select("toxic", "text").limit(fit_rows)
+    sample = store(sample.repartition(FIT_PARTS), "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,7 +197,7 @@ def fit(
     best = (
         counted.where((F.col("n") >= LEAST_DOCUMENTS) | F.array_contains(names, F.col("feature")))
         .orderBy(distance.desc(), "feature")
-        .limit(VOCABULARY)
+        .limit(vocabulary_size)
         .select("feature")
     )
     vocabulary = {r["feature"]: i for i, r in enumerate(best.collect())}
