@@ -6,14 +6,19 @@ all are moved to the nearest values that add up and are not negative: the sum ov
 
 At the solution each store-product forecast is its base less its weight times a *price*, the sum of
 one price for its store, one for its product and one for the total, or 0 if that is negative.
-With the store-products above 0 known, the prices solve a linear system.  Conjugate gradients solve it
-for all weeks at once: a step is one join and one aggregate over the store-products, and only a few
-sums for each week of the year reach the Spark driver.  Then the store-products above 0 are looked up
-again, until nothing is left to correct.
+With the store-products above 0 known, the prices solve a linear system by conjugate gradients.
+Then the store-products above 0 are looked up again, until nothing is left to correct.
+
+No week depends on another, so Spark deals the weeks out and a task solves one at a time in arrays of
+numbers.  A week with too many store-products for that is solved by joins and aggregates instead: a
+step is then one join and one aggregate over the store-products of all weeks, and only a few sums for
+each week reach the Spark driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +33,11 @@ YEAR_WEEKS = 52
 TOLERANCE = 1e-4
 MOST_ROUNDS = 30
 MOST_STEPS = 40
+# Conjugate gradient steps within one task are cheap.
+MOST_TASK_STEPS = 500
+
+# Store-products of one week that a task takes; it needs about 150 bytes for each.
+TASK_SERIES = 5_000_000
 
 _LEVELS = [["regionid", "product"], ["regionid"], ["product"], []]
 
@@ -139,13 +149,92 @@ def _solve(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return nodes.select("regionid", "product", "week", "base", "price")
 
 
-def consistent_forecast(sales: DataFrame, year: int = 2020) -> DataFrame:
+def _solve_week(store: np.ndarray, product: np.ndarray, base: np.ndarray, stores: np.ndarray, products: np.ndarray, total: float) -> np.ndarray:
+    """Forecasts of the store-products of one week.
+
+    ``store`` and ``product`` say which entry of ``stores`` and ``products``, the bases of these, each one belongs to.
+    """
+    own = np.concatenate([stores, products, [total]])
+    scale, weight = np.maximum(np.abs(own), 1.0), np.maximum(np.abs(base), 1.0)
+    split = len(stores)
+
+    def to_members(nodes: np.ndarray) -> np.ndarray:
+        return nodes[store] + nodes[split:-1][product] + nodes[-1]
+
+    def to_nodes(members: np.ndarray) -> np.ndarray:
+        sums = np.bincount(store, members, split), np.bincount(product, members, len(products)), [members.sum()]
+        return np.concatenate(sums)
+
+    def at(price: np.ndarray) -> tuple[np.ndarray, float]:
+        """Forecasts at these prices, and the dual objective, which is least at the solution."""
+        forecast = np.maximum(base - weight * to_members(price), 0.0)
+        return forecast, float((scale * price / 2 + own) @ price + (forecast / weight) @ forecast / 2)
+
+    price = np.zeros(len(own))
+    forecast, height = at(price)
+    for _ in range(MOST_ROUNDS):
+        gap = to_nodes(forecast) - own - scale * price
+        if (np.abs(gap) <= TOLERANCE * scale).all():
+            return forecast
+        above = np.where(forecast > 0, weight, 0.0)
+        diagonal = scale + to_nodes(above)
+        move, left = np.zeros(len(own)), gap.copy()
+        step = left / diagonal
+        size = first = left @ step
+        for _ in range(MOST_TASK_STEPS):
+            change = scale * step + to_nodes(above * to_members(step))
+            far = size / (step @ change)
+            move += far * step
+            left -= far * change
+            before, size = size, left @ (left / diagonal)
+            if size <= 1e-10 * first:
+                break
+            step = left / diagonal + size / before * step
+        # A whole step may overshoot where store-products reach 0 on the way.
+        share, slope = 1.0, gap @ move
+        while True:
+            forecast, now = at(price + share * move)
+            # Close to the solution, differences this small are rounding.
+            if now <= height - 1e-4 * share * slope + 1e-12 * abs(height) or share < 1e-3:
+                break
+            share /= 2
+        price, height = price + share * move, now
+    raise RuntimeError(f"forecasts do not add up after {MOST_ROUNDS} rounds")
+
+
+def _week_forecasts(week: pa.Table) -> pa.Table:
+    """The rows of one week with ``forecast`` in place of ``base``."""
+    base = week["base"].to_numpy()
+    names = [week[c].combine_chunks().dictionary_encode() for c in ("regionid", "product")]
+    # -1 stands for an id that is summed over.
+    store, product = (n.indices.fill_null(-1).to_numpy(zero_copy_only=False) for n in names)
+    single = (store >= 0) & (product >= 0)
+    own_store, own_product, total = (store >= 0) & ~single, (product >= 0) & ~single, (store < 0) & (product < 0)
+    stores, products = (np.zeros(len(n.dictionary)) for n in names)
+    stores[store[own_store]], products[product[own_product]] = base[own_store], base[own_product]
+    forecast = np.empty(len(base))
+    forecast[single] = found = _solve_week(store[single], product[single], base[single], stores, products, base[total][0])
+    forecast[own_store] = np.bincount(store[single], found, len(stores))[store[own_store]]
+    forecast[own_product] = np.bincount(product[single], found, len(products))[product[own_product]]
+    forecast[total] = found.sum()
+    return week.select(["regionid", "product", "week"]).append_column("forecast", pa.array(forecast))
+
+
+def consistent_forecast(sales: DataFrame, year: int = 2020, task_series: int = TASK_SERIES) -> DataFrame:
     """Forecasts for the weeks 01 to 52 that add up on every level.
 
     Returns ``regionid``, ``product``, ``week`` and ``forecast``; ids that are summed over are null.  See the module
-    for what is solved and :func:`base_forecasts` for what it starts from.  Fails if sums still differ at the end.
+    for what is solved and :func:`base_forecasts` for what it starts from.  Weeks of more than ``task_series``
+    series are solved by joins and aggregates.  Fails if sums still differ at the end.
     """
     bases = keep_result(base_forecasts(sales, year), "base-forecasts")
+    if bases.count() <= task_series * YEAR_WEEKS:
+        return bases.groupBy("week").applyInArrow(_week_forecasts, "regionid string, product string, week string, forecast double")
+    return _solve_by_joins(bases)
+
+
+def _solve_by_joins(bases: DataFrame) -> DataFrame:
+    """Forecasts of all weeks, however many store-products they have."""
     single = F.col("regionid").isNotNull() & F.col("product").isNotNull()
     members = bases.where(single)
     nodes = bases.where(~single).withColumn("price", F.lit(0.0))

@@ -60,3 +60,31 @@ def test_sample(spark, data_root):
     sales = spark.read.parquet(str(data_root / "sf0.001" / "sellout_weekly.parquet"))
     check(spark, sales)
     assert consistent.consistent_forecast(sales.limit(0)).count() == 0
+
+
+def test_a_large_plan_needs_no_job_for_each_step(spark):
+    # Made-up sales of 60 stores with 50 products each; heavy products in small stores need many steps.
+    draw = np.random.default_rng(4)
+    means = np.exp(draw.normal(3, 2.5, (60, 50)))
+    rows = [(f"A{s}", f"P{p}", f"2020{w:02d}", float(means[s, p] * draw.random())) for s in range(60) for p in range(50) for w in (1, 20, 40)]
+    sales = spark.createDataFrame(rows, "regionid string, product string, yearweek string, qty double")
+    spark.sparkContext.setJobGroup("plan", "made-up plan")
+    found = consistent.consistent_forecast(sales).where("week = '20'").collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("plan")
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(jobs) < 20
+    f = {(r["regionid"], r["product"]): r["forecast"] for r in found}
+    assert len(f) == 61 * 51 and min(f.values()) >= 0
+    for s in range(60):
+        assert f[f"A{s}", None] == pytest.approx(sum(f[f"A{s}", f"P{p}"] for p in range(50)), rel=1e-6)
+
+
+def test_both_ways_to_solve_agree(spark):
+    # Made-up sales.
+    rows = [(f"A{s}", f"P{p}", f"2020{w:02d}", float((s * 7 + p * 3 + w) % 11 - 2)) for s in range(4) for p in range(3) for w in range(1, 20)]
+    sales = spark.createDataFrame(rows, "regionid string, product string, yearweek string, qty double")
+    one, other = (
+        {tuple(r)[:3]: r["forecast"] for r in consistent.consistent_forecast(sales, task_series=n).collect()} for n in (consistent.TASK_SERIES, 1)
+    )
+    assert one.keys() == other.keys()
+    assert all(other[k] == pytest.approx(v, rel=1e-3, abs=1e-2) for k, v in one.items())
