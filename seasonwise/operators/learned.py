@@ -41,6 +41,7 @@ def _with_features(weeks: DataFrame, actuals: DataFrame) -> DataFrame:
     series = past.groupBy("year", "regionid", "product").agg(
         F.percentile("size", F.lit(0.5)).alias("_series"), F.map_from_entries(F.collect_list(F.struct("week", "size"))).alias("_weeks")
     )
+    series = keep_result(series, "yearly-series")
     products = series.groupBy("year", "product").agg(F.avg("_series").alias("_product"))
     stores = series.groupBy("year", "regionid").agg(F.avg("_series").alias("_store"))
     seasons = (
@@ -49,19 +50,21 @@ def _with_features(weeks: DataFrame, actuals: DataFrame) -> DataFrame:
         .groupBy("year", "product", "week")
         .agg(F.avg(F.col("size") - F.col("_series")).alias("_season"))
     )
+    # The year's weeks stay behind here: carried on, every row would hold all of them.
+    same_week = (F.try_element_at("_weeks", F.col("week")) - F.col("_series")).alias("_same_week")
     known = (
         weeks.join(series, ["year", "regionid", "product"], "left")
+        .select(*weeks.columns, "_series", same_week)
         .join(seasons, ["year", "product", "week"], "left")
         .join(products, ["year", "product"], "left")
         .join(stores, ["year", "regionid"], "left")
     )
-    same_week = F.try_element_at("_weeks", F.col("week")) - F.col("_series")
     store = F.coalesce("_store", "_product", F.lit(overall))
     product = F.coalesce("_product", store)
     return known.select(
         *weeks.columns,
         F.col("week").cast("double").alias("week_number"),
-        F.coalesce(same_week, "_season", F.lit(0.0)).alias("same_week"),
+        F.coalesce("_same_week", "_season", F.lit(0.0)).alias("same_week"),
         F.coalesce("_series", product).alias("series_level"),
         F.coalesce("_season", F.lit(0.0)).alias("season"),
         product.alias("product_level"),

@@ -7,6 +7,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from seasonwise.operators import learned
 from seasonwise.operators.learned import learned_forecast, train_forecast_model, weekly_actuals
 
 SALES = "regionid string, product string, yearweek string, qty double"
@@ -47,3 +48,15 @@ def test_forecasts_of_the_saved_model(spark, tmp_dir):
 def test_a_model_needs_a_past(spark, tmp_dir):
     with pytest.raises(ValueError, match="no sales before 2017"):
         train_forecast_model(spark.createDataFrame(made_up_sales(), SALES), 2017, f"{tmp_dir}/model")
+
+
+def test_rows_do_not_carry_the_weeks_of_their_year(spark):
+    # Made-up sales.
+    rows = [("A01", "P", f"{y}{w:02d}", 5.0) for y in (2018, 2019) for w in range(1, 53)]
+    actuals = learned.weekly_actuals(spark.createDataFrame(rows, "regionid string, product string, yearweek string, qty double"))
+    carrying, nodes = 0, [learned._with_features(actuals, actuals)._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        carrying += node.nodeName() == "Join" and "_weeks" in node.output().toString()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert carrying <= 1
