@@ -64,3 +64,9 @@ def test_no_query_funnels_rows_into_one_partition(spark, data_root):
         text = plan_text(getattr(module, name)(spark, folder))
         assert "SinglePartition" not in text, f"{name} has a single-partition exchange"
         assert not re.search(r"Window \[.*\], \[\], ", text), f"{name} has an unpartitioned window"
+
+
+def test_weekly_profile_counts_after_its_shuffle(spark, data_root):
+    text = seasonality.weekly_profile(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1
+    assert text.rindex("HashAggregate") < text.index("Exchange")
