@@ -31,13 +31,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonwise.operators.quality import LATEST_ORDER, SELLOUT_KEY, latest_per_key
-from seasonwise.sources.storage import keep_result, read_written
+from seasonwise.sources.storage import read_written
 
 SELLOUT_SCHEMA = (
     "regionid string, product string, yearweek string, productgroup string, qty decimal(38,10), loaded_at timestamp_ntz"
 )
 
 
+# Rows of a part that are merged and written together.
+SLICE_ROWS = 1_000_000
+
+
 def _part(columns: Sequence[str]) -> Column:
     # The letter keeps the value text when Spark reads it back from the folder name.
     return F.concat(F.lit("p"), F.concat_ws("_", *columns))
@@ -82,16 +86,20 @@ def merge_batch(
     ordered = [*keys, *[c for c in batch.columns if c not in keys], "part"]
     if before:
         log = spark.read.parquet(f"{base}/log").where(F.col("part").isin(touched)).drop("batch_id")
-        current = latest_per_key(log, ["part", *keys], order)
+        # Parts may have lost all their rows.
+        current = _with_marks(latest_per_key(log, ["part", *keys], order).select(*ordered), touched).hint("rebalance", "part")
     else:
         earlier = read_written(spark, f"{base}/current", "part string").where(F.col("part").isin(touched))
         merged = spark.read.parquet(own).unionByName(earlier, allowMissingColumns=True)
-        # Stored first, because the parts read here are replaced below.
-        current = keep_result(latest_per_key(merged, ["part", *keys], order), "merged-load")
+        most = merged.groupBy("part").count().agg(F.max("count")).first()[0]
+        # Each side has one row per key, so nothing is gained by merging before the shuffle.  One shuffle
+        # then serves both the merge and the files.
+        slices = F.pmod(F.xxhash64(*keys), F.lit(-(-most // SLICE_ROWS)))
+        sliced = merged.withColumn("_slice", slices).repartition("part", "_slice")
+        current = latest_per_key(sliced, ["part", "_slice", *keys], order).select(*ordered)
+    # Dynamic overwrite replaces parts only after all rows have been read and written.
     (
-        _with_marks(current.select(*ordered), touched)
-        .hint("rebalance", "part")
-        .write.mode("overwrite")
+        current.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
         .parquet(f"{base}/current")
