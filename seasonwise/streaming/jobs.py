@@ -67,15 +67,13 @@ def ingest_batch(batch: DataFrame, batch_id: int | str, landing_dir: str) -> Non
 
     Clean rows land in ``status=clean``, rejected rows with their reason in
     ``status=quarantine``; replaying the batch id rewrites the same partitions.
+    Each is written straight to its own folder, so no task sorts its rows.
     """
-    validated = quality.with_status(quality.validate_rows(batch))
-    (
-        validated.withColumn("batch_id", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "batch_id")
-        .parquet(landing_dir)
-    )
+    validated = quality.validate_rows(batch)
+    clean = F.col("reason").isNull()
+    for status, rows in ((quality.QUARANTINE, validated.where(~clean)), (quality.CLEAN, validated.where(clean))):
+        folder = f"{landing_dir.rstrip('/')}/status={status}/batch_id={quote(str(batch_id), safe='')}"
+        rows.write.mode("overwrite").parquet(folder)
 
 
 def ingest_stream(

@@ -155,3 +155,24 @@ def test_seasonality_stream_equals_batch_index(spark, tmp_dir):
     rounded = lambda d: d.select(*cols, *[F.round(c, 9).alias(c) for c in ["avg_volume", "avg_ma", "avg_ratio"]])
     assert rounded(got).exceptAll(rounded(want)).count() == 0
     assert rounded(want).exceptAll(rounded(got)).count() == 0
+
+
+def test_replay_takes_back_quarantined_rows(spark, tmp_dir):
+    # Made-up loads: the first attempt has rows with malformed weeks, the replay has none.
+    good = loads(spark).where(quality.rejection_reason().isNull())
+    jobs.ingest_batch(loads(spark), 7, tmp_dir)
+    jobs.ingest_batch(good, 7, tmp_dir)
+    assert jobs.read_landed(spark, tmp_dir).count() == good.count()
+
+
+def test_parts_of_the_keyed_table_are_merged_in_slices(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SLICE_ROWS", 5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up loads: the second restates half of the stores of one week.
+    rows = [(f"A{i}", "G1", "P1", "202001", Decimal(i), t(1)) for i in range(60)]
+    later = [(f"A{i}", "G1", "P1", "202001", Decimal(i + 100), t(2)) for i in range(30)]
+    keyed_table.merge_batches([spark.createDataFrame(x, SCHEMA) for x in (rows, later)], tmp_dir, load_name="load")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    current = keyed_table.read_current(spark, tmp_dir)
+    assert {r["regionid"]: int(r["qty"]) for r in current.collect()} == {f"A{i}": i + 100 * (i < 30) for i in range(60)}
+    assert current.count() == 60 and len(current.inputFiles()) > 1
