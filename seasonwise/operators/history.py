@@ -26,9 +26,11 @@ def value_history(
 
     Of rows loaded at the same time the greatest value counts, nulls lowest.  A value equal to the one
     before continues that version; one that returns after another is a version of its own.  Rows
-    with a null key are left out.  Repeats collapse before the shuffle.
+    with a null key are left out.  One shuffle and one sort serve all steps.
     """
-    loads = df.where(_all_known(keys)).groupBy(*keys, loaded).agg(F.max(value).alias(value))
+    greatest_first = Window.partitionBy(*keys).orderBy(loaded, F.col(value).desc_nulls_last())
+    again = (F.row_number().over(greatest_first) > 1) & F.col(loaded).eqNullSafe(F.lag(loaded).over(greatest_first))
+    loads = df.where(_all_known(keys)).select(*keys, loaded, value, again.alias("_again")).where("not _again").drop("_again")
     in_order = Window.partitionBy(*keys).orderBy(loaded)
     marked = loads.select(
         "*", F.row_number().over(in_order).alias("_no"), F.lag(value).over(in_order).alias("_before")

@@ -132,3 +132,11 @@ def test_ids_without_one_named_master_row(spark):
         ("products", "P5", 0, 0, 1, None),
         ("products", "p2 ", 0, 0, 1, " P2"),
     ]
+
+
+def test_history_shuffles_and_sorts_once(spark):
+    loads = spark.createDataFrame([], "regionid string, product string, yearweek string, qty double, loaded_at timestamp")
+    plan = history.value_history(loads.repartition(3))._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan
+    text = history.value_history(loads)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in text
