@@ -33,8 +33,9 @@ YEAR_WEEKS = 52
 TOLERANCE = 1e-4
 MOST_ROUNDS = 30
 MOST_STEPS = 40
-# Conjugate gradient steps within one task are cheap.
+# Steps within one task are cheap, so it takes more of them and comes closer.
 MOST_TASK_STEPS = 500
+TASK_TOLERANCE = 1e-7
 
 # Store-products of one week that a task takes; it needs about 150 bytes for each.
 TASK_SERIES = 5_000_000
@@ -174,7 +175,7 @@ def _solve_week(store: np.ndarray, product: np.ndarray, base: np.ndarray, stores
     forecast, height = at(price)
     for _ in range(MOST_ROUNDS):
         gap = to_nodes(forecast) - own - scale * price
-        if (np.abs(gap) <= TOLERANCE * scale).all():
+        if (np.abs(gap) <= TASK_TOLERANCE * scale).all():
             return forecast
         above = np.where(forecast > 0, weight, 0.0)
         diagonal = scale + to_nodes(above)
@@ -199,6 +200,8 @@ def _solve_week(store: np.ndarray, product: np.ndarray, base: np.ndarray, stores
                 break
             share /= 2
         price, height = price + share * move, now
+    if (np.abs(to_nodes(forecast) - own - scale * price) <= TOLERANCE * scale).all():
+        return forecast
     raise RuntimeError(f"forecasts do not add up after {MOST_ROUNDS} rounds")
 
 
