@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from seasonwise.operators.series import (
+    _ORDER_COL,
     DEFAULT_KEYS,
     DEFAULT_MAX_WEEK,
     DEFAULT_ORDER,
@@ -21,6 +26,9 @@ from seasonwise.sources.storage import keep_result
 # Bins per unit of ln(1 + |value|) when a median is searched: values in one bin differ by about 0.1 %.
 _BINS = 1024
 
+# Rows whose windows are sorted at once.
+_WINDOW_ROWS = 65_536
+
 
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of the non-null ``value`` of every group, the mean of the middle two for an even count.
@@ -53,6 +61,75 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return ranked.groupBy(*keys).agg(((low + high) / 2).alias(name))
 
 
+def _by_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], act: Callable[[pa.Table, np.ndarray], pa.Table], schema: StructType
+) -> DataFrame:
+    """What ``act`` makes of the rows of whole series, given in ``order``, and of the place where each series starts.
+
+    It gets many short series at a time.  A task holds at most one series besides a batch of rows.
+    """
+
+    def key(batch: pa.RecordBatch, row: int) -> list:
+        return [batch.column(k)[row].as_py() for k in keys]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # Rows are sorted, so a batch that ends in the series held belongs to it as a whole.
+            if held and key(held[0], 0) == key(batch, batch.num_rows - 1):
+                held.append(batch)
+                continue
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
+            new = np.zeros(table.num_rows, dtype=bool)
+            new[0] = True
+            for k in keys:
+                new[1:] |= pc.not_equal(table[k][1:], table[k][:-1]).to_numpy()
+            starts = np.flatnonzero(new)
+            if len(starts) > 1:
+                yield from act(table[: starts[-1]], starts[:-1]).to_batches()
+            held = table[starts[-1] :].to_batches()
+        if held:
+            yield from act(pa.Table.from_batches(held), np.array([0])).to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def _local_medians(rows: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
+    """``rows`` of series of ``order`` rows or more, with ``mid``, the median of the ``order`` rows around each."""
+    half = order // 2
+
+    def add(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        volume = table["volume"].to_numpy()
+        lengths = np.diff(starts, append=len(volume))
+        first, end = np.repeat(starts, lengths), np.repeat(starts + lengths, lengths)
+        mid = np.empty(len(volume))
+        for at in range(0, len(volume), _WINDOW_ROWS):
+            part = np.arange(at, min(at + _WINDOW_ROWS, len(volume)))
+            places = part[:, None] + np.arange(-half, half + 1)
+            inside = (places >= first[part, None]) & (places < end[part, None])
+            # Missing places sort behind all values.
+            around = np.sort(np.where(inside, volume.take(places, mode="clip"), np.nan), axis=1)
+            count, each = inside.sum(axis=1), np.arange(len(part))
+            mid[part] = 0.5 * around[each, (count - 1) // 2] + 0.5 * around[each, count // 2]
+        return table.append_column("mid", pa.array(mid)).filter(pa.array(end - first >= order))
+
+    return _by_series(rows, keys, [_ORDER_COL, "volume"], add, StructType(rows.schema.fields).add("mid", DoubleType()))
+
+
+def _far_rows(judged: DataFrame, keys: Sequence[str], smallest: float, threshold: float) -> DataFrame:
+    """Rows whose ``gap`` is above ``smallest`` and above ``threshold`` times the median gap of their series."""
+
+    def far(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        gap = table["gap"].to_numpy()
+        lengths = np.diff(starts, append=len(gap))
+        usual = (gap[starts + (lengths - 1) // 2] + gap[starts + lengths // 2]) / 2
+        return table.filter(pa.array((gap > smallest) & (gap > np.repeat(usual, lengths) * threshold)))
+
+    return _by_series(judged, keys, ["gap"], far, judged.schema)
+
+
 def sales_anomalies(
     sales: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,
@@ -76,19 +153,34 @@ def sales_anomalies(
     """
     known = sales.where(F.col(value).isNotNull())
     half = order // 2
-    smoothed = with_series_windows(
-        series_rows(known, keys, period, value, DEFAULT_MAX_WEEK, cap=None),
-        {"mid": (-half, half)},
-        keys,
-        hot_keys=find_hot_keys(known, keys, hot_series_rows),
-        middle=lambda volume: F.percentile(volume, F.lit(0.5)),
-    ).where(F.col("n") >= order)
-    smoothed = keep_result(smoothed.select(*keys, period, "week", "volume", "mid"), "local-medians")
+    rows = series_rows(known, keys, period, value, DEFAULT_MAX_WEEK, cap=None)
+    hot = find_hot_keys(known, keys, hot_series_rows)
+
+    def without_hot(df: DataFrame) -> DataFrame:
+        return df if hot.table is None else df.join(hot.table, list(keys), "left_anti")
+
+    columns = [*keys, period, "week", "volume", "mid"]
+    smoothed = _local_medians(without_hot(rows), keys, order).select(*columns)
+    if hot.table is not None:
+        # Series too long for one task are smoothed in blocks.
+        long = with_series_windows(
+            rows.join(hot.table, list(keys), "left_semi"),
+            {"mid": (-half, half)},
+            keys,
+            hot_keys=hot,
+            middle=lambda volume: F.percentile(volume, F.lit(0.5)),
+        )
+        smoothed = smoothed.unionByName(long.where(F.col("n") >= order).select(*columns))
+    smoothed = keep_result(smoothed, "local-medians")
     ratios = smoothed.where(F.col("mid") > 0).withColumn("ratio", F.col("volume") / F.col("mid"))
     seasons = exact_medians(ratios, [*season_keys, "week"], "ratio", "season")
     expected = F.col("mid") * F.coalesce("season", F.lit(1.0))
     judged = smoothed.join(seasons, [*season_keys, "week"], "left").select(*keys, period, "volume", expected.alias("expected"))
-    judged = keep_result(judged.withColumn("gap", F.abs(F.col("volume") - F.col("expected"))), "expected-sales")
-    usual = exact_medians(judged, keys, "gap", "usual")
-    far = judged.where(F.col("gap") > smallest).join(usual, list(keys)).where(F.col("gap") > F.col("usual") * threshold)
+    judged = judged.withColumn("gap", F.abs(F.col("volume") - F.col("expected")))
+    far = _far_rows(without_hot(judged), keys, smallest, threshold)
+    if hot.table is not None:
+        long = keep_result(judged.join(hot.table, list(keys), "left_semi"), "expected-sales")
+        usual = exact_medians(long, keys, "gap", "usual")
+        long = long.where(F.col("gap") > smallest).join(usual, list(keys)).where(F.col("gap") > F.col("usual") * threshold)
+        far = far.unionByName(long.select(*far.columns))
     return far.select(*keys, period, "volume", "expected")

@@ -7,8 +7,9 @@ from statistics import median
 import numpy as np
 import pytest
 
-from seasonwise.operators.anomalies import exact_medians, sales_anomalies
+from seasonwise.operators.anomalies import _local_medians, exact_medians, sales_anomalies
 from seasonwise.operators.forecast import forecast_accuracy
+from seasonwise.operators.series import _ORDER_COL
 
 SALES = "regionid string, product string, yearweek string, qty double"
 
@@ -55,3 +56,26 @@ def test_error_and_bias_of_a_past_year(spark):
         "Q": (1, pytest.approx(1.0), pytest.approx(1.0)),
         "R": (1, None, None),
     }
+
+
+def test_local_medians_of_short_and_long_series(spark):
+    draw = np.random.default_rng(7)
+    lengths = {("A01", "P"): 25_000, ("A01", "Q"): 4, ("A02", "P"): 5, ("A02", "Q"): 60, ("B", "P"): 9_000}
+    series = {key: sorted((201001 + i // 50, float(v)) for i, v in enumerate(draw.integers(0, 99, n))) for key, n in lengths.items()}
+    rows = [(*key, *row) for key, values in series.items() for row in values]
+    sales = spark.createDataFrame(rows, f"regionid string, product string, {_ORDER_COL} int, volume double").repartition(5)
+    found = sorted(tuple(r) for r in _local_medians(sales, ["regionid", "product"], 5).collect())
+    assert found == sorted(
+        (*key, *row, median(v for _, v in values[max(0, i - 2) : i + 3]))
+        for key, values in series.items()
+        for i, row in enumerate(values)
+        if len(values) >= 5
+    )
+
+
+def test_usual_rows_are_sorted_out_in_one_step(spark):
+    rows = [("A01", "P", f"2019{week:02d}", float(week)) for week in range(1, 53)]
+    found = sales_anomalies(spark.createDataFrame(rows, SALES))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One shuffle brings the series together; the others belong to the seasons of its products.
+    assert plan.count("MapInArrow") == 1 and plan.count("Scan parquet") == 3
