@@ -68,8 +68,11 @@ def similar_seasons(sales: DataFrame, k: int = 5, band: int = 4) -> DataFrame:
                     {"product": row.names[at], "similar_product": row.others[best[at, n]], "distance": distance[at, n]}
                 )
 
-    # A set number of partitions keeps the few, costly blocks apart.
-    asked = packed(blocks, "names", "profiles").repartition(blocks, "_group").drop("_group")
+    asked = packed(blocks, "names", "profiles")
+    if blocks > 1:
+        # A set number of partitions keeps the few, costly blocks apart.
+        asked = asked.repartition(blocks, "_group")
+    asked = asked.drop("_group")
     catalogue = packed(slices, "others", "other_profiles")
     found = None
     for number in range(slices):
