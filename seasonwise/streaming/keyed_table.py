@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonwise.operators.quality import LATEST_ORDER, SELLOUT_KEY, latest_per_key
+from seasonwise.operators.sizing import enough_tasks
 from seasonwise.sources.storage import read_written
 
 SELLOUT_SCHEMA = (
@@ -76,34 +77,38 @@ def merge_batch(
     base = table_dir.rstrip("/")
     own = f"{base}/log/batch_id={quote(str(batch_id), safe='')}"
     before = _parts(read_written(spark, own, "part string"))
-    winners = _with_marks(latest_per_key(batch, keys, order).withColumn("part", _part(part_by)), before)
-    # Rebalancing gives about one file per part at a sensible size, and adaptive
-    # execution splits a part too large for one task.
-    winners.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(own)
+    with enough_tasks(spark, batch.count()):
+        winners = _with_marks(latest_per_key(batch, keys, order).withColumn("part", _part(part_by)), before)
+        # Rebalancing gives about one file per part at a sensible size, and adaptive
+        # execution splits a part too large for one task.
+        winners.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(own)
     touched = _parts(read_written(spark, own, "part string"))
     if not touched:
         return
     ordered = [*keys, *[c for c in batch.columns if c not in keys], "part"]
     if before:
-        log = spark.read.parquet(f"{base}/log").where(F.col("part").isin(touched)).drop("batch_id")
-        # Parts may have lost all their rows.
-        current = _with_marks(latest_per_key(log, ["part", *keys], order).select(*ordered), touched).hint("rebalance", "part")
+        rows = spark.read.parquet(f"{base}/log").where(F.col("part").isin(touched)).drop("batch_id")
     else:
         earlier = read_written(spark, f"{base}/current", "part string").where(F.col("part").isin(touched))
-        merged = spark.read.parquet(own).unionByName(earlier, allowMissingColumns=True)
-        most = merged.groupBy("part").count().agg(F.max("count")).first()[0]
-        # Each side has one row per key, so nothing is gained by merging before the shuffle.  One shuffle
-        # then serves both the merge and the files.
-        slices = F.pmod(F.xxhash64(*keys), F.lit(-(-most // SLICE_ROWS)))
-        sliced = merged.withColumn("_slice", slices).repartition("part", "_slice")
-        current = latest_per_key(sliced, ["part", "_slice", *keys], order).select(*ordered)
-    # Dynamic overwrite replaces parts only after all rows have been read and written.
-    (
-        current.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(f"{base}/current")
-    )
+        rows = spark.read.parquet(own).unionByName(earlier, allowMissingColumns=True)
+    total, most = rows.groupBy("part").count().agg(F.sum("count"), F.max("count")).first()
+    with enough_tasks(spark, total):
+        if before:
+            # Parts may have lost all their rows.
+            current = _with_marks(latest_per_key(rows, ["part", *keys], order).select(*ordered), touched).hint("rebalance", "part")
+        else:
+            # Each side has one row per key, so nothing is gained by merging before the shuffle.  One shuffle
+            # then serves both the merge and the files.
+            slices = F.pmod(F.xxhash64(*keys), F.lit(-(-most // SLICE_ROWS)))
+            sliced = rows.withColumn("_slice", slices).repartition("part", "_slice")
+            current = latest_per_key(sliced, ["part", "_slice", *keys], order).select(*ordered)
+        # Dynamic overwrite replaces parts only after all rows have been read and written.
+        (
+            current.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("part")
+            .parquet(f"{base}/current")
+        )
 
 
 def read_current(

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from seasonwise.operators import quality, seasonality
+from seasonwise.operators import quality, seasonality, sizing
 from seasonwise.streaming import jobs, keyed_table
 
 SCHEMA = (
@@ -176,3 +176,25 @@ def test_parts_of_the_keyed_table_are_merged_in_slices(spark, tmp_dir, monkeypat
     current = keyed_table.read_current(spark, tmp_dir)
     assert {r["regionid"]: int(r["qty"]) for r in current.collect()} == {f"A{i}": i + 100 * (i < 30) for i in range(60)}
     assert current.count() == 60 and len(current.inputFiles()) > 1
+
+
+def _spy(monkeypatch, module, name, spark, seen):
+    plain = getattr(module, name)
+
+    def noted(*args, **kwargs):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return plain(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, noted)
+
+
+def test_merging_uses_more_tasks_for_more_rows(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 2)
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+    _spy(monkeypatch, keyed_table, "latest_per_key", spark, seen)
+    rows = [[(f"A{i}", "G1", "P1", "202001", Decimal(i), t(n)) for i in range(60)] for n in (1, 2)]
+    keyed_table.merge_batches([spark.createDataFrame(x, SCHEMA) for x in rows], tmp_dir, load_name="load")
+    # Each load, and what it is merged with; the mark of the week counts as a row only where a load is merged again.
+    assert seen == [30, 30, 30, 60]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert keyed_table.read_current(spark, tmp_dir).count() == 60
