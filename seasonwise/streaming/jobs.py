@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from seasonwise.operators import quality, seasonality
 from seasonwise.operators.series import DEFAULT_KEYS
-from seasonwise.operators.sizing import footprint
+from seasonwise.operators.sizing import enough_tasks, footprint
 from seasonwise.sources.storage import read_written, work_dir
 from seasonwise.streaming import keyed_table
 
@@ -163,9 +163,11 @@ def refresh_batch(
         return
     touched = touched.drop("bucket")
     side = F.broadcast(touched) if footprint(touched).broadcastable else touched
-    rows = spark.read.parquet(landing_dir).where(F.col("bucket").isin(numbers)).join(side, list(DEFAULT_KEYS), "left_semi")
-    index = seasonality.seasonality_index(rows).unionByName(touched, allowMissingColumns=True)
-    index.withColumn("version", F.lit(time.time_ns())).write.mode("overwrite").parquet(f"{index_dir}/{folder}")
+    landed = spark.read.parquet(landing_dir).where(F.col("bucket").isin(numbers))
+    with enough_tasks(spark, landed.count()):
+        rows = landed.join(side, list(DEFAULT_KEYS), "left_semi")
+        index = seasonality.seasonality_index(rows).unionByName(touched, allowMissingColumns=True)
+        index.withColumn("version", F.lit(time.time_ns())).write.mode("overwrite").parquet(f"{index_dir}/{folder}")
 
 
 def seasonality_stream(

@@ -198,3 +198,15 @@ def test_merging_uses_more_tasks_for_more_rows(spark, tmp_dir, monkeypatch):
     assert seen == [30, 30, 30, 60]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert keyed_table.read_current(spark, tmp_dir).count() == 60
+
+
+def test_refreshing_uses_more_tasks_for_more_rows(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 2)
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+    _spy(monkeypatch, seasonality, "seasonality_index", spark, seen)
+    for n in (1, 2):
+        rows = [("A1", "G1", "P1", f"20{15 + n}{i + 1:02d}", Decimal(i), t(n)) for i in range(40)]
+        jobs.refresh_batch(spark.createDataFrame(rows, SCHEMA), n, f"{tmp_dir}/landing", f"{tmp_dir}/index")
+    assert seen == [20, 40]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert jobs.read_index(spark, f"{tmp_dir}/index").count() > 0
